@@ -15,3 +15,12 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside tasks (pandas UDFs, mapInPandas and
+# applyInPandas bodies) are shipped by value, so executors need only PySpark, NumPy
+# and pandas, not an installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
