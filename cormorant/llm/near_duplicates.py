@@ -6,8 +6,8 @@
 3. Shingles that occur in one set only can never be shared. They bound how similar a set can be to any other, which
    settles most of the rest exactly.
 4. Inverted lists of the smallest retained values propose pairs. Each set is first compared with the most central set
-   of its lists. Only pairs that this leaves in different components are proposed further, so a large group of copies
-   is not expanded into all of its pairs.
+   of its lists. Only pairs that this leaves in different components are compared further, and long lists of such sets
+   in blocks, so a large group of copies is not expanded into all of its pairs.
 5. The sketch of the union estimates the similarity of a pair, and the full sets confirm it.
 
 Two similar sets share none of the PROBES smallest values of their union with probability (1 - similarity) ** PROBES,
@@ -33,6 +33,8 @@ from cormorant.session import cut_lineage
 
 SKETCH = 32
 PROBES = 12
+#: Members of an inverted list whose pairs are proposed one by one; longer lists are compared in blocks of this size.
+LONG_LIST = 256
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
@@ -108,6 +110,47 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs
 
 
+def _long_list_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of long lists, one for each two components that a pair of blocks connects.
+
+    The members of a list are dealt into blocks of about LONG_LIST, and each pair of blocks is compared in one task.
+    """
+    blocks = F.ceil(F.col("members") / LONG_LIST).cast("int")
+    dealt = placed.withColumn("own", F.pmod(F.xxhash64("rep"), blocks).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1))
+    )
+    kind = dict(placed.dtypes)["rep"]
+
+    def compare(rows: pa.Table) -> pa.Table:
+        shingles = rows["shingles"].combine_chunks()
+        sizes = np.diff(shingles.offsets.to_numpy())
+        _, element, held = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        common = held[element] > 1
+        owner, element = owner[common], (np.cumsum(held > 1) - 1)[element[common]]
+        shared = np.zeros((len(sizes), len(sizes)), dtype=np.float32)
+        for first in range(0, int((held > 1).sum()), 4096):
+            part = (element >= first) & (element < first + 4096)
+            table = np.zeros((len(sizes), 4096), dtype=np.float32)
+            table[owner[part], element[part] - first] = 1
+            shared += table @ table.T
+        component = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+        linked = (100 * shared >= percent * (sizes[:, None] + sizes - shared)) & (component[:, None] < component)
+        a, b = np.nonzero(linked)
+        chosen = np.unique(component[a] * len(sizes) + component[b], return_index=True)[1]
+        reps = rows["rep"].combine_chunks()
+        return pa.table({"a": reps.take(pa.array(a[chosen])), "b": reps.take(pa.array(b[chosen]))})
+
+    return (
+        dealt.withColumn("low", F.least("own", "other"))
+        .withColumn("high", F.greatest("own", "other"))
+        .select("value", "low", "high", "rep", "component")
+        .join(sets.select("rep", "shingles"), "rep")
+        .groupBy("value", "low", "high")
+        .applyInArrow(compare, f"a {kind}, b {kind}")
+    )
+
+
 def _links(texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between class representatives that connect every component of similar sets."""
     values = classes.select("rep", F.explode("sketch").alias("value"))
@@ -143,16 +186,24 @@ def _links(texts: DataFrame, classes: DataFrame, words: int, percent: int) -> Da
     placed = lists.join(components(first).withColumnRenamed("node", "rep"), "rep", "left").withColumn(
         "component", F.coalesce("component", "rep")
     )
-    main = placed.groupBy("value").agg(F.min_by("component", F.struct("fringe", "rep")).alias("main"), F.count("*").alias("n")).where("n > 1")
-    placed = cut_lineage(placed.join(main, "value").select("value", "rep", "n_shingles", "core", "component", "main"))
-    apart, rest = placed.where(F.col("component") != F.col("main")).alias("x"), placed.alias("y")
+    main = placed.groupBy("value").agg(
+        F.min_by("component", F.struct("fringe", "rep")).alias("main"),
+        F.count("*").alias("members"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+    )
+    open_lists = main.where(F.col("low") != F.col("high")).drop("low", "high")
+    placed = cut_lineage(placed.join(open_lists, "value").select("value", "rep", "n_shingles", "core", "component", "main", "members"))
+    short = placed.where(F.col("members") <= LONG_LIST)
+    apart, rest = short.where(F.col("component") != F.col("main")).alias("x"), short.alias("y")
     possible = _similar(F.least("x.core", "y.core"), F.col("x.n_shingles") + F.col("y.n_shingles"), percent)
     pairs = (
         apart.join(rest, (F.col("x.value") == F.col("y.value")) & (F.col("x.component") != F.col("y.component")) & possible)
         .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b"))
         .distinct()
     )
-    return first.unionByName(_confirmed(pairs, sets, percent))
+    long = _long_list_links(placed.where(F.col("members") > LONG_LIST), sets, percent)
+    return first.unionByName(_confirmed(pairs, sets, percent)).unionByName(long)
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
