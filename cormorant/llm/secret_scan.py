@@ -1,7 +1,7 @@
 """Secrets in texts: fixed rules, and a likelihood ratio of two character Markov models for everything else.
 
-Rules report assignments to password-like names, access key ids and long hexadecimal strings. A string
-that no rule covers is reported as ``random`` if a first-order Markov model of random strings explains its
+Rules report assignments to password-like names, access key ids and long hexadecimal strings. A string of letters and
+digits that no rule covers is reported as ``random`` if a first-order Markov model of random strings explains its
 characters better than a model of ordinary identifiers. Both models are trained from labelled strings.
 
 Null and empty texts hold no secrets. Each row is judged by itself, so repeated rows, null ids and further
@@ -51,14 +51,18 @@ def _codes(string: str) -> np.ndarray:
 
 
 def train_ratio(random: list[str], ordinary: list[str]) -> np.ndarray:
-    """Log-likelihood ratio of each character transition, random over ordinary, with add-half smoothing."""
+    """Log-likelihood ratio of each character transition, random over ordinary.
+
+    A character that rarely follows another is smoothed by its frequency in all strings of the class.
+    """
     tables = []
     for strings in (random, ordinary):
-        counts = np.full((len(_ALPHABET) + 1, len(_ALPHABET) + 1), 0.5)
+        counts = np.zeros((len(_ALPHABET) + 1, len(_ALPHABET) + 1))
         for string in strings:
             codes = _codes(string)
             np.add.at(counts, (codes[:-1], codes[1:]), 1)
-        tables.append(np.log(counts / counts.sum(1, keepdims=True)))
+        frequency = (counts.sum(0) + 0.5) / (counts.sum() + 0.5 * len(counts))
+        tables.append(np.log((counts + 5 * frequency) / (counts.sum(1, keepdims=True) + 5)))
     return tables[0] - tables[1]
 
 
@@ -117,10 +121,11 @@ def rule_spans(value: str) -> list[tuple[str, int, int]]:
 
 
 def random_spans(value: str, covered: list[tuple[str, int, int]], ratio: np.ndarray) -> list[tuple[str, int, int]]:
-    """Strings outside the covered spans that look random. Plain numbers are left to other checks."""
+    """Strings outside the covered spans that look random. They hold both letters and digits."""
     spans = []
     for match in _STRING.finditer(value):
-        if match[0].isdigit() or any(start < match.end() and match.start() < end for _, start, end in covered):
+        mixed = re.search("[0-9]", match[0]) and re.search("[A-Za-z]", match[0])
+        if not mixed or any(start < match.end() and match.start() < end for _, start, end in covered):
             continue
         codes = _codes(match[0])
         total = ratio[codes[:-1], codes[1:]].sum()
