@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+#: Words whose full encodings are held in memory together, and rows decoded together.
+ENCODED_AT_ONCE = 4096
+DECODED_AT_ONCE = 512
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -38,14 +42,20 @@ def _tokenizer(vocabulary: str) -> Tokenizer:
 def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
     """Ids of rows given as lists of words."""
     flat = words.flatten().dictionary_encode()
-    encoded = [e.ids for e in tokenizer.encode_batch(flat.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-    pieces = np.fromiter((i for ids in encoded for i in ids), dtype=np.int32, count=int(sizes.sum()))
-    firsts = np.cumsum(sizes) - sizes
+    sizes, pieces = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for first in range(0, len(flat.dictionary), ENCODED_AT_ONCE):
+        part = flat.dictionary.slice(first, ENCODED_AT_ONCE).to_pylist()
+        encoded = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        sizes.append(np.fromiter(map(len, encoded), dtype=np.int32, count=len(encoded)))
+        pieces.append(np.fromiter(chain.from_iterable(encoded), dtype=np.int32))
+    sizes, pieces = np.concatenate(sizes), np.concatenate(pieces)
+    firsts = np.cumsum(sizes, dtype=np.int32) - sizes
     which = flat.indices.to_numpy(zero_copy_only=False)
     lengths = sizes[which]
-    ends = np.cumsum(lengths)
-    ids = pieces[np.repeat(firsts[which] - ends + lengths, lengths) + np.arange(int(lengths.sum()))]
+    ends = np.cumsum(lengths, dtype=np.int32)
+    places = np.repeat(firsts[which] - ends + lengths, lengths)
+    places += np.arange(len(places), dtype=np.int32)
+    ids = pieces[places]
     row_ends = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])]
     return pa.ListArray.from_arrays(pa.array(row_ends, pa.int32()), pa.array(ids, pa.int32()))
 
@@ -72,10 +82,12 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", into: str = "deco
         tokenizer = _tokenizer(shared.value)
         pieces = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
         for rows in batches:
-            found = pieces.take(rows.flatten())
-            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
-            yield pc.binary_join(lists, " ")
+            parts = []
+            for first in range(0, len(rows), DECODED_AT_ONCE):
+                part = rows.slice(first, DECODED_AT_ONCE)
+                ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy())])
+                parts.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(part.flatten())), " "))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return docs.withColumn(into, text(F.col(ids)))
 
