@@ -78,11 +78,10 @@ def stop_list(extra: tuple[str, ...] | list[str] = ()) -> list[str]:
 def remove_words(tokens: Column, words: list[str] | tuple[str, ...]) -> Column:
     """Drop every element of ``tokens`` found in ``words``, keeping order and repeats.
 
-    The stop list is a literal array, so the check is a native expression; unlike
-    ``array_except`` it keeps repeated tokens.
+    Spark looks a long literal list up in a hash set; unlike ``array_except`` this keeps
+    repeated tokens.
     """
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    return F.filter(tokens, lambda t: ~t.isin(*words)) if words else tokens
 
 
 def content_tokens(text: Column, extra: tuple[str, ...] | list[str] = ()) -> Column:

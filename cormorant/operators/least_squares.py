@@ -46,11 +46,19 @@ def moments(df: DataFrame, features: list[str], label: str) -> dict:
     return df.agg(*aggs).first().asDict()
 
 
+def slopes(sxx: np.ndarray, sxy: np.ndarray) -> np.ndarray:
+    """Least-squares slopes from covariances, solved on the correlation scale so that
+    features of very different spread all count."""
+    spread = np.sqrt(np.diag(sxx))
+    spread = np.where(spread > 0, spread, 1.0)
+    return np.linalg.lstsq(sxx / np.outer(spread, spread), sxy / spread, rcond=None)[0] / spread
+
+
 def fit_ols(df: DataFrame, features: list[str], label: str) -> LinearFit:
     """Least-squares fit of ``label`` on ``features`` with an intercept, no penalty.
 
     Rows must already be clean (no null or non-finite values). With collinear features
-    the minimum-norm solution is returned.
+    the minimum-norm solution for standardised features is returned.
     """
     m = moments(df, features, label)
     n = int(m["n"])
@@ -68,7 +76,7 @@ def fit_ols(df: DataFrame, features: list[str], label: str) -> LinearFit:
         sxy[i] = cov(a, label)
         for j, b in enumerate(features):
             sxx[i, j] = cov(a, b)
-    beta = np.linalg.lstsq(sxx, sxy, rcond=None)[0] if d else np.zeros(0)
+    beta = slopes(sxx, sxy)
     means = np.array([m[f"m_{c}"] for c in features])
     intercept = float(m[f"m_{label}"] - (means @ beta if d else 0.0))
     label_var = cov(label, label)

@@ -151,11 +151,11 @@ def argmax(values: Column) -> Column:
 
 
 def valid_features(features: Column, n_inputs: int) -> Column:
-    """Non-null array of exactly ``n_inputs`` elements, none null, NaN or infinite."""
+    """Non-null array of exactly ``n_inputs`` elements, none null or NaN."""
     return F.coalesce(
         features.isNotNull()
         & (F.size(features) == n_inputs)
-        & F.forall(features, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))),
+        & F.forall(features, lambda x: x.isNotNull() & ~F.isnan(x)),
         F.lit(False),
     )
 

@@ -254,7 +254,7 @@ def per_book_bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_book_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean line table: copies dropped, written ordered by (book_id, line_no, line_id).
+    """Clean line table: copies dropped, written and read back ordered by (book_id, line_no, line_id).
 
     The write is range-partitioned and sorted within partitions on that key, so the
     files hold the lines in book order without a single-task global sort.
@@ -265,4 +265,4 @@ def load_book_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     order = ["book_id", "line_no", "line_id"]
     path = output_path(spark, "load_book_lines")
     clean.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
-    return spark.read.schema(clean.schema).parquet(path)
+    return spark.read.schema(clean.schema).parquet(path).orderBy(*order)

@@ -180,8 +180,8 @@ def validate_reg_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_id = raw.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in [*features, label]]
     )
-    checked = with_status(per_id).select(KEY, "copies", "status")
     path = output_path(spark, "validate_reg_obs")
-    checked.write.parquet(path)
-    result = spark.read.parquet(path)
-    return result
+    with_status(per_id).write.parquet(path)
+    checked = spark.read.parquet(path)
+    checked.filter(F.col("status") != "ok").write.parquet(f"{path}-quarantine")
+    return checked.select(KEY, "copies", "status")

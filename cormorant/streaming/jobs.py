@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cormorant.functions import vectors as V
-from cormorant.operators.least_squares import LinearFit
+from cormorant.operators.least_squares import LinearFit, slopes
 from cormorant.operators.network import network_from_table
 from cormorant.plans import flock, frames, inference, regression
 from cormorant.functions.text import word_tokens
@@ -29,13 +29,13 @@ def _folders(spark: SparkSession, job: str, folders: StreamFolders | None) -> St
     return folders or StreamFolders.fresh(spark, job)
 
 
-def new_lines(spark: SparkSession, tables_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def new_lines(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Raw line deliveries as a stream, each line_id passed on once."""
     return table_stream(spark, tables_dir, "book_lines", files_per_trigger).dropDuplicates(["line_id"])
 
 
 def streaming_word_count(
-    spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None, files_per_trigger: int = 1
+    spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Running word-token counts; the final state equals the batch word frequencies."""
     folders = _folders(spark, "streaming_word_count", folders)
@@ -45,7 +45,7 @@ def streaming_word_count(
 
 
 def hourly_word_counts_stream(
-    spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None, files_per_trigger: int = 1
+    spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Word-token counts per UTC hour of load time; no row is dropped as late."""
     folders = _folders(spark, "hourly_word_counts_stream", folders)
@@ -60,7 +60,7 @@ def hourly_word_counts_stream(
 
 
 def streaming_line_dedup(
-    spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None, files_per_trigger: int = 1
+    spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Appends each line_id the first time it arrives to a line table."""
     folders = _folders(spark, "streaming_line_dedup", folders)
@@ -72,7 +72,7 @@ def streaming_line_dedup(
 
 
 def streaming_bigram_count_within_lines(
-    spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None, files_per_trigger: int = 1
+    spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Running counts of content-word pairs taken within each line."""
     folders = _folders(spark, "streaming_bigram_count_within_lines", folders)
@@ -82,7 +82,7 @@ def streaming_bigram_count_within_lines(
 
 
 def frame_catalog_stream(
-    spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None, files_per_trigger: int = 1
+    spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Appends each new frame file (folder, path, frame number, modification time) to
     the catalog table; a path seen before adds nothing."""
@@ -96,7 +96,7 @@ def frame_catalog_stream(
 
 
 def streaming_flock_frame_stats(
-    spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None, files_per_trigger: int = 1
+    spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per-snapshot bird count, mean position and mean speed, kept as running sums so
     late rows update their snapshot."""
@@ -131,7 +131,7 @@ def streaming_mlp_classify(
     tables_dir: str,
     model_id: int = inference.DEFAULT_MODEL,
     folders: StreamFolders | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Appends a prediction (null for an unusable vector) for each new row_id."""
     folders = _folders(spark, "streaming_mlp_classify", folders)
@@ -194,7 +194,7 @@ def fit_from_moments(rows: list, features: list[str], label: str) -> LinearFit:
     if n == 0:
         raise ValueError("no rows to fit")
     sxx, sxy = cov[:-1, :-1], cov[:-1, -1]
-    beta = np.linalg.lstsq(sxx, sxy, rcond=None)[0]
+    beta = slopes(sxx, sxy)
     intercept = float(mean[-1] - mean[:-1] @ beta)
     return LinearFit(
         tuple(features), label, intercept, tuple(float(b) for b in beta), n, float(np.sqrt(max(cov[-1, -1], 0.0)))
@@ -206,7 +206,7 @@ def streaming_regression_outliers(
     tables_dir: str,
     k: float = 3.0,
     folders: StreamFolders | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Outlier flags against a least-squares fit over every clean row seen so far.
 

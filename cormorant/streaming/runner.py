@@ -1,8 +1,8 @@
 """File-stream sources and restartable sinks.
 
-A table ``name`` of a tables folder is streamed from the file ``name.parquet`` and any
-later part files ``name-<anything>.parquet`` that land in the same folder, in the order
-the file source discovers them, ``files_per_trigger`` files per micro-batch.
+A table ``name`` of a tables folder is streamed from ``name.parquet``, a file or a folder of
+files, and from any ``name-<anything>.parquet`` that lands beside it later, in the order the
+file source discovers them. ``files_per_trigger`` limits the files of a micro-batch.
 
 Two sinks are used:
 
@@ -43,14 +43,14 @@ class StreamFolders:
         return StreamFolders(f"{base}/output", f"{base}/checkpoint")
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the rows of table ``name`` with its declared schema."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", f"{name}{{,-*}}.parquet")
-        .parquet(tables_dir)
-    )
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the rows of table ``name`` with its declared schema. A missing table raises at once."""
+    path = f"{tables_dir}/{name}{{,-*}}.parquet"
+    spark.read.schema(SCHEMAS[name]).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def append_to_table(stream: DataFrame, folders: StreamFolders) -> None:
