@@ -15,7 +15,7 @@ from cormorant.llm.near_duplicates import near_duplicates
 from cormorant.llm.personal_data import mask_personal_data
 from cormorant.llm.quality import train_quality, with_quality
 from cormorant.llm.word_pieces import decode, encode, read_vocabulary
-from cormorant.session import output_path
+from cormorant.session import cut_lineage, output_path
 
 #: Documents below this score are rejected. It lies below one half, so that short texts get the benefit of the doubt.
 LEAST_QUALITY = 0.35
@@ -32,9 +32,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     Rows that repeat an id count as one document. Documents without an id stay.
     """
-    found = near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
+    found = cut_lineage(
+        near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
+    )
     copies = found.where(F.col("component_id") < F.col("doc_id")).select("doc_id")
-    repeated = found.where((F.col("n") > 1) & F.col("doc_id").isNotNull() & (F.col("component_id") == F.col("doc_id"))).select("doc_id")
+    repeated = found.where((F.col("n") > 1) & (F.col("component_id") == F.col("doc_id"))).select("doc_id")
+    if repeated.isEmpty():
+        return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
     once = docs.join(copies.unionByName(repeated), "doc_id", "left_anti")
     return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 

@@ -81,3 +81,13 @@ def test_pipeline(spark, sf0001):
     assert 0 < len(kept) < before.count()
     assert kept.doc_id.is_unique and not kept.text.str.contains("@mail").any()
     assert (kept.n_chars == kept.text.str.len()).all()
+
+
+def test_one_row_of_each_group_stays(spark):
+    import corpus_pipeline
+
+    text = " ".join(f"word{i}" for i in range(30))
+    rows = [(3, text), (2, text), (2, text), (5, "another text of more than five words"), (None, text), (None, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["2", "5", "7", "None", "None"]
