@@ -129,9 +129,9 @@ def train_network(docs: DataFrame, text: str = "text") -> WindowNetwork:
     network = WindowNetwork(frequent_words(docs, text))
     words = network.words
     counted = docs.select(text).mapInArrow(_counted(lambda data, offsets: triples(data, offsets, words)[0], "code"), "code long, n long")
-    rows = counted.groupBy("code").agg(F.sum("n").alias("n")).toPandas().sort_values("code")
+    rows = counted.groupBy("code").agg(F.sum("n").alias("n")).toArrow().sort_by("code")
     if len(rows):
-        network.fit(rows.code.to_numpy(), rows.n.to_numpy())
+        network.fit(rows["code"].to_numpy(), rows["n"].to_numpy())
     return network
 
 

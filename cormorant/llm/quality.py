@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,13 +190,18 @@ def train_quality(docs: DataFrame, labels: DataFrame, text: str = "text", most:
         features, f"doc_id {kind}, quality int, buckets array<int>, values array<float>, statistics array<double>"
     )
     machine = FactorisationMachine()
-    rows = found.toPandas().sort_values("doc_id", kind="stable")
-    if rows.quality.nunique() == 2:
+    rows = found.toArrow().sort_by("doc_id").combine_chunks()
+    labels = rows["quality"].to_numpy()
+    if len(np.unique(labels)) == 2:
+        buckets, values, statistics = (pa.concat_arrays(rows[name].chunks) for name in ("buckets", "values", "statistics"))
+        ends = np.cumsum([0, *pc.list_value_length(buckets).to_pylist()])
+        buckets, values = buckets.flatten().to_numpy(), values.flatten().to_numpy()
+        statistics = statistics.flatten().to_numpy().reshape(len(labels), 1, -1)
         documents = [
-            Features(np.array([0, len(b)]), np.asarray(b), np.asarray(v), np.asarray(s)[None])
-            for b, v, s in zip(rows.buckets, rows["values"], rows.statistics, strict=True)
+            Features(np.array([0, end - first]), buckets[first:end], values[first:end], own)
+            for first, end, own in zip(ends[:-1], ends[1:], statistics, strict=True)
         ]
-        machine.fit(documents, rows.quality.to_numpy())
+        machine.fit(documents, labels)
     else:
         machine.factors[:] = 0
     return machine
