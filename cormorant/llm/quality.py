@@ -202,8 +202,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, text: str = "text", most:
             for first, end, own in zip(ends[:-1], ends[1:], statistics, strict=True)
         ]
         machine.fit(documents, labels)
+        del documents, buckets, values, statistics
     else:
         machine.factors[:] = 0
+    del rows
+    pa.default_memory_pool().release_unused()
     return machine
 
 
