@@ -33,8 +33,9 @@ from cormorant.session import cut_lineage
 
 SKETCH = 32
 PROBES = 12
-#: Members of an inverted list whose pairs are proposed one by one; longer lists are compared in blocks of this size.
+#: Members of an inverted list whose pairs are proposed one by one; longer lists are compared in blocks.
 LONG_LIST = 256
+BLOCK = 512
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
@@ -113,11 +114,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _long_list_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the components of long lists, one for each two components that a pair of blocks connects.
 
-    The members of a list are dealt into blocks of about LONG_LIST, and each pair of blocks is compared in one task.
+    The members of a list are dealt into blocks of about BLOCK, those of its main component apart from the others. Each
+    pair of blocks is compared in one task, also within each block, unless both belong to the main component.
     """
-    blocks = F.ceil(F.col("members") / LONG_LIST).cast("int")
-    dealt = placed.withColumn("own", F.pmod(F.xxhash64("rep"), blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1))
+    outside = F.col("component") != F.col("main")
+    counts = placed.groupBy("value").agg(
+        F.ceil(F.count_if(outside) / BLOCK).cast("int").alias("outer"), F.ceil(F.count_if(~outside) / BLOCK).cast("int").alias("inner")
+    )
+    place = F.xxhash64("rep")
+    every = F.sequence(F.lit(0), F.col("outer") + F.col("inner") - 1)
+    dealt = (
+        placed.join(counts, "value")
+        .withColumn("own", F.when(outside, F.pmod(place, "outer")).otherwise(F.col("outer") + F.pmod(place, "inner")).cast("int"))
+        .withColumn("other", F.explode(F.filter(every, lambda block: (block != F.col("own")) & (outside | (block < F.col("outer"))))))
     )
     kind = dict(placed.dtypes)["rep"]
 

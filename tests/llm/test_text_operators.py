@@ -114,6 +114,12 @@ def test_near_duplicates_match_brute_force(spark):
     assert found == {i: (len(sets[i]), component[i]) for i in range(len(texts))}
 
 
+def test_long_lists_of_near_duplicates_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("cormorant.llm.near_duplicates.LONG_LIST", 2)
+    monkeypatch.setattr("cormorant.llm.near_duplicates.BLOCK", 2)
+    test_near_duplicates_match_brute_force(spark)
+
+
 def test_contamination_within_the_edit_budget(spark):
     items = sentences(5, 3)
     few, many = list(items[1][:120]), list(items[2][:120])
