@@ -52,6 +52,13 @@ class Features:
     values: np.ndarray
     statistics: np.ndarray
 
+    def take(self, rows: np.ndarray) -> Features:
+        """The chosen rows, in the given order."""
+        sizes = np.diff(self.bounds)[rows]
+        bounds = np.cumsum([0, *sizes])
+        entries = np.arange(bounds[-1]) + np.repeat(self.bounds[rows] - bounds[:-1], sizes)
+        return Features(bounds, self.buckets[entries], self.values[entries], self.statistics[rows])
+
 
 def text_features(data: np.ndarray, offsets: np.ndarray) -> Features:
     """Features of the rows of one block of text."""
@@ -125,22 +132,18 @@ class FactorisationMachine:
         """Probability of label 1 for each row."""
         return self._forward(*self._rows(f), len(f.statistics))[0]
 
-    def fit(self, documents: list[Features], labels: np.ndarray, seed: int = 4) -> None:
+    def fit(self, documents: Features, labels: np.ndarray, seed: int = 4) -> None:
         """Minimise the logistic loss, both classes weighted alike, by adaptive gradient steps."""
-        statistics = np.concatenate([d.statistics for d in documents])
-        self.mean, self.scale = statistics.mean(0), statistics.std(0) + 1e-3
+        self.mean, self.scale = documents.statistics.mean(0), documents.statistics.std(0) + 1e-3
         share = np.clip(labels.mean(), 0.02, 0.98)
         weights = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
-        entries = [self._rows(d) for d in documents]
         past_w, past_v, past_b = np.full(len(self.weights), 1e-6), np.full(self.factors.shape, 1e-6), 1e-6
         rng = np.random.default_rng(seed)
         for _ in range(_EPOCHS):
-            order = rng.permutation(len(documents))
+            order = rng.permutation(len(labels))
             for first in range(0, len(order), _BATCH):
                 batch = order[first : first + _BATCH]
-                rows = np.repeat(np.arange(len(batch)), [len(entries[i][0]) for i in batch])
-                which = np.concatenate([entries[i][1] for i in batch])
-                x = np.concatenate([entries[i][2] for i in batch])
+                rows, which, x = self._rows(documents.take(batch))
                 score, sums = self._forward(rows, which, x, len(batch))
                 error = (score - labels[batch]) * weights[batch] / len(batch)
                 used, place = np.unique(which, return_inverse=True)
@@ -190,23 +193,20 @@ def train_quality(docs: DataFrame, labels: DataFrame, text: str = "text", most:
         features, f"doc_id {kind}, quality int, buckets array<int>, values array<float>, statistics array<double>"
     )
     machine = FactorisationMachine()
-    rows = found.toArrow().sort_by("doc_id").combine_chunks()
-    labels = rows["quality"].to_numpy()
+    rows = found.toArrow()
+    order = pc.sort_indices(rows["doc_id"]).to_numpy()
+    labels = rows["quality"].to_numpy()[order]
     if len(np.unique(labels)) == 2:
-        buckets, values, statistics = (pa.concat_arrays(rows[name].chunks) for name in ("buckets", "values", "statistics"))
-        ends = np.cumsum([0, *pc.list_value_length(buckets).to_pylist()])
-        buckets, values = buckets.flatten().to_numpy(), values.flatten().to_numpy()
-        statistics = statistics.flatten().to_numpy().reshape(len(labels), 1, -1)
-        documents = [
-            Features(np.array([0, end - first]), buckets[first:end], values[first:end], own)
-            for first, end, own in zip(ends[:-1], ends[1:], statistics, strict=True)
-        ]
-        machine.fit(documents, labels)
-        del documents, buckets, values, statistics
+        buckets, values, statistics = (rows[name].combine_chunks() for name in ("buckets", "values", "statistics"))
+        documents = Features(
+            buckets.offsets.to_numpy(),
+            buckets.flatten().to_numpy(),
+            values.flatten().to_numpy(),
+            statistics.flatten().to_numpy().reshape(len(labels), -1),
+        )
+        machine.fit(documents.take(order), labels)
     else:
         machine.factors[:] = 0
-    del rows
-    pa.default_memory_pool().release_unused()
     return machine
 
 
