@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark's setting that deletes a query's shuffle files when the query ends.
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the checkpoint folder of the session, registering the configured one.
@@ -41,7 +44,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint so that later stages do not recompute it.
 
     Used between rounds of iterative jobs; survives executor loss because the data lives
-    in the shared checkpoint folder rather than on the executors.
+    in the shared checkpoint folder rather than on the executors. The shuffle files behind the
+    checkpoint are no longer needed and are dropped at once, so that rounds do not pile them up.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(_DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        # A query takes the setting when it is declared, hence the new one.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
