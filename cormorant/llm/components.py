@@ -22,16 +22,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has a single edge, to a node that has none itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("leaves"), F.lit(0).alias("enters")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("leaves"), F.lit(1).alias("enters"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("leaves").alias("leaves"), F.max("enters").alias("enters"))
+    return nodes.where((F.col("leaves") > 1) | ((F.col("leaves") == 1) & (F.col("enters") == 1))).isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Node and smallest node of its component, for every node with an edge (columns a and b) except the smallest.
 
     The number of rounds grows with the logarithm of the components' size; each round is checkpointed.
     """
     edges = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
+    edges = cut_lineage(edges)
+    while not _settled(edges):
         edges = cut_lineage(_small_star(_large_star(edges)))
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
