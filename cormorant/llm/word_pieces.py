@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Words whose full encodings are held in memory together, and rows decoded together.
-ENCODED_AT_ONCE = 4096
-DECODED_AT_ONCE = 512
+#: Words whose full encodings are held in memory together, and rows whose ids or texts are put together at once.
+WORDS_AT_ONCE = 4096
+ROWS_AT_ONCE = 512
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -39,25 +39,28 @@ def _tokenizer(vocabulary: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
-    """Ids of rows given as lists of words."""
+def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> Iterator[pa.Array]:
+    """Ids of rows given as lists of words, ROWS_AT_ONCE rows at a time."""
     flat = words.flatten().dictionary_encode()
     sizes, pieces = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-    for first in range(0, len(flat.dictionary), ENCODED_AT_ONCE):
-        part = flat.dictionary.slice(first, ENCODED_AT_ONCE).to_pylist()
+    for first in range(0, len(flat.dictionary), WORDS_AT_ONCE):
+        part = flat.dictionary.slice(first, WORDS_AT_ONCE).to_pylist()
         encoded = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
         sizes.append(np.fromiter(map(len, encoded), dtype=np.int32, count=len(encoded)))
         pieces.append(np.fromiter(chain.from_iterable(encoded), dtype=np.int32))
     sizes, pieces = np.concatenate(sizes), np.concatenate(pieces)
     firsts = np.cumsum(sizes, dtype=np.int32) - sizes
     which = flat.indices.to_numpy(zero_copy_only=False)
-    lengths = sizes[which]
-    ends = np.cumsum(lengths, dtype=np.int32)
-    places = np.repeat(firsts[which] - ends + lengths, lengths)
-    places += np.arange(len(places), dtype=np.int32)
-    ids = pieces[places]
-    row_ends = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])]
-    return pa.ListArray.from_arrays(pa.array(row_ends, pa.int32()), pa.array(ids, pa.int32()))
+    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])
+    for first in range(0, len(words), ROWS_AT_ONCE):
+        own_bounds = bounds[first : first + ROWS_AT_ONCE + 1]
+        own = which[own_bounds[0] : own_bounds[-1]]
+        lengths = sizes[own]
+        ends = np.cumsum(lengths, dtype=np.int32)
+        places = np.repeat(firsts[own] - ends + lengths, lengths)
+        places += np.arange(len(places), dtype=np.int32)
+        row_ends = np.concatenate([[0], ends])[own_bounds - own_bounds[0]]
+        yield pa.ListArray.from_arrays(pa.array(row_ends, pa.int32()), pa.array(pieces[places], pa.int32()))
 
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "ids") -> DataFrame:
@@ -68,7 +71,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "id
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(shared.value)
         for words in batches:
-            yield _encode_words(words, tokenizer)
+            yield from _encode_words(words, tokenizer)
 
     return docs.withColumn(into, ids(F.split(F.coalesce(F.col(text), F.lit("")), "[ \t\r\n]+")))
 
@@ -82,12 +85,10 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", into: str = "deco
         tokenizer = _tokenizer(shared.value)
         pieces = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
         for rows in batches:
-            parts = []
-            for first in range(0, len(rows), DECODED_AT_ONCE):
-                part = rows.slice(first, DECODED_AT_ONCE)
+            for first in range(0, len(rows), ROWS_AT_ONCE):
+                part = rows.slice(first, ROWS_AT_ONCE)
                 ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy())])
-                parts.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(part.flatten())), " "))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+                yield pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(part.flatten())), " ")
 
     return docs.withColumn(into, text(F.col(ids)))
 
