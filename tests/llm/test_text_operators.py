@@ -159,6 +159,18 @@ def test_masked_model_prefers_the_known_order(spark):
     assert scored[11].likelihood.words == 0 and scores[11] == 0
 
 
+def test_masked_model_tells_words_with_one_ending_apart(spark):
+    # Made-up words: 150 frequent ones with the same ending, each with neighbours of its own, and two unknown ones.
+    known = [f"left{i} word{i}zz right{i}" for i in range(150)]
+    network = train_network(frame(spark, known * 60 + [f"word{i}word" for i in range(40)]))
+    others = [f"left{i} word{(i + 1) % 150}zz right{i}" for i in range(150)]
+    texts = [*known, *others, "left1 wordwordzz right1", "left1 qkxjqkxjzz right1"]
+    rows = with_pseudo_likelihood(frame(spark, texts), network).where("doc_id is not null").orderBy("doc_id").collect()
+    scores = [r.likelihood.log_likelihood for r in rows]
+    assert sum(a > b for a, b in zip(scores[:150], scores[150:300], strict=True)) > 140
+    assert scores[300] > scores[301]
+
+
 def test_empty_tables(spark):
     empty = frame(spark, []).limit(0)
     assert remove_repeated_passages(empty).count() == 0
