@@ -4,7 +4,8 @@ Everything runs as Spark SQL expressions. Positions count code points and ends a
 
 - e-mail addresses, IPv4 addresses (each part at most 255), payment cards (13 to 19 digits that
   pass the Luhn check) and international phone numbers (9 to 15 digits) are always reported;
-- bank account numbers (IBAN) must pass the mod-97 check;
+- bank account numbers (IBAN) must pass the mod-97 check. Capitals and numbers may follow one, so of all word
+  edges where it could end, the last that passes counts;
 - identity numbers of the form 123-45-6789 carry no checksum, so they need a context word nearby.
 
 Null and empty texts hold no spans. Repeated rows, null ids and further columns are allowed; each
@@ -23,9 +24,12 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?: ?[A-Z0-9]){11})",
     "id_number": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
+#: The longest run that can be an IBAN, from its start, and the characters to look at for it.
+_ACCOUNT = r"^[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
+_ACCOUNT_CHARS = 68
 #: Kinds that are reported whatever their context.
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
 #: A character without which a kind cannot occur.
@@ -70,6 +74,24 @@ def _mod_97(account: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), step)
 
 
+def _accounts(own: Column, placed: Column) -> Column:
+    """IBANs that start at the given places. One that starts within another is left out."""
+
+    def account(start: Column) -> Column:
+        groups = F.split(F.regexp_extract(F.substr(own, start + 1, F.lit(_ACCOUNT_CHARS)), _ACCOUNT, 0), " ")
+        ends = F.transform(groups, lambda _, i: F.array_join(F.slice(groups, 1, i + 1), " "))
+        valid = F.filter(ends, lambda end: (F.length(F.replace(end, F.lit(" "), F.lit(""))) >= 15) & (_mod_97(end) == 1))
+        return F.try_element_at(valid, F.lit(-1))
+
+    found = F.transform(placed, lambda s: F.struct(account(s["start"]).alias("hit"), s["start"].alias("start")))
+
+    def add(done: Column, s: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        return F.when(last["start"] + F.length(last["hit"]) > s["start"], done).otherwise(F.concat(done, F.array(s)))
+
+    return F.aggregate(F.filter(found, lambda s: s["hit"].isNotNull()), F.array().cast("array<struct<hit:string,start:int>>"), add)
+
+
 def _confirmed(kind: str, found: Column) -> Column:
     digits = F.regexp_replace(found, "[^0-9]", "")
     if kind == "ip":
@@ -78,8 +100,6 @@ def _confirmed(kind: str, found: Column) -> Column:
         return F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
     if kind == "phone":
         return F.length(digits).between(9, 15)
-    if kind == "iban":
-        return _mod_97(found) == 1
     return F.lit(True)
 
 
@@ -88,6 +108,9 @@ def _spans_of(kind: str, own: Column, hits: Column) -> Column:
     starts = F.slice(_starts(F.split(own, PATTERNS[kind], -1), hits), 1, F.size(hits))
     placed = F.zip_with(hits, starts, lambda hit, start: F.struct(hit.alias("hit"), start.alias("start")))
 
+    if kind == "iban":
+        placed = _accounts(own, placed)
+
     def scored(s: Column) -> Column:
         first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
         near = F.substr(own, first + 1, s["start"] - first + F.length(s["hit"]) + CONTEXT_CHARS)

@@ -42,6 +42,11 @@ def sentences(seed, count, words=300):
         ("pay 4111 1111 1111 1111, not 4111 1111 1111 1112", "card:4:23"),
         ("+1 (171) 555-2028 or +1 22", "phone:0:17"),
         ("DE89 3704 0044 0532 0130 00 but DE88 3704 0044 0532 0130 00", "iban:0:27"),
+        ("DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "iban:0:27"),
+        ("DE89370400440532013000 Please pay", "iban:0:22"),
+        ("DE89 3704 0044 0532 0130 00 2024", "iban:0:27"),
+        ("DE89370400440532013000 GB82 WEST 1234 5698 7654 32", "iban:0:22,iban:23:50"),
+        ("DE89370400440532013000x", ""),
         ("ssn 123-45-6789", "id_number:4:15"),
         ("part 123-45-6789", ""),
     ],
