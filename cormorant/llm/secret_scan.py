@@ -1,8 +1,9 @@
 """Secrets in texts: fixed rules, and a likelihood ratio of two character Markov models for everything else.
 
-Rules report assignments to password-like names, access key ids and long hexadecimal strings. A string of letters and
-digits that no rule covers is reported as ``random`` if a first-order Markov model of random strings explains its
-characters better than a model of ordinary identifiers. Both models are trained from labelled strings.
+Rules report assignments to password-like names, access key ids and long hexadecimal strings. A string that no rule
+covers is reported as ``random`` if a first-order Markov model of random strings explains its characters better than a
+model of ordinary identifiers. Both models are trained from labelled and generated strings. Ordinary numbers look as
+random as secret ones, so a string of digits alone is only reported by a rule.
 
 Null and empty texts hold no secrets. Each row is judged by itself, so repeated rows, null ids and further
 columns are allowed. Positions count code points and ends are exclusive.
@@ -39,9 +40,21 @@ _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-
 _CODES = np.zeros(128, dtype=np.int64)
 _CODES[[ord(c) for c in _ALPHABET]] = np.arange(1, len(_ALPHABET) + 1)
 
+#: Words of which programs make names, beside those of the texts.
+_NAME_WORDS = (
+    "abstract add application array async base buffer build byte cache callback check class client close code command config "
+    "connection container content context control count create data database default delete description device directory "
+    "document download element error event exception execute factory file filter format function get group handler header "
+    "identifier image index input instance interface internal item key length library list listener load local lock manager "
+    "message method model module name network node number object option output package page parameter parser path process "
+    "project property provider proxy public query queue read record register remote remove request resource response result "
+    "root schedule schema search select send server service session set source start state status stream string system table "
+    "target task template test text thread time transaction type update user utility validate value version view window write"
+).split()
+
 #: Labelled strings of either class that train the models, at most.
 TRAINING_STRINGS = 10_000
-#: A string is reported from this log-likelihood ratio on, in total and per character.
+#: A string is reported from this log-likelihood ratio on, in total and per different transition.
 LEAST_RATIO = 12.0
 LEAST_RATIO_PER_CHARACTER = 0.4
 
@@ -53,10 +66,11 @@ def _codes(string: str) -> np.ndarray:
 def train_ratio(random: list[str], ordinary: list[str]) -> np.ndarray:
     """Log-likelihood ratio of each character transition, random over ordinary.
 
-    A character that rarely follows another is smoothed by its frequency in all strings of the class.
+    A character that rarely follows another is smoothed by its frequency in all strings of the class. Names made of the
+    ordinary strings' words count as ordinary, so that capitals and separators between words are no sign of a secret.
     """
     tables = []
-    for strings in (random, ordinary):
+    for strings in (random, ordinary + ordinary_names(ordinary, TRAINING_STRINGS // 2)):
         counts = np.zeros((len(_ALPHABET) + 1, len(_ALPHABET) + 1))
         for string in strings:
             codes = _codes(string)
@@ -74,6 +88,22 @@ def random_strings(n: int, seed: int = 5) -> list[str]:
     return ["".join(rng.choice(list(alphabets[i % len(alphabets)]), rng.integers(20, 64))) for i in range(n)]
 
 
+def ordinary_names(strings: list[str], n: int, seed: int = 6) -> list[str]:
+    """Words joined as programs, paths and constants join them, numbers, times, and lines of one character."""
+    rng = np.random.default_rng(seed)
+    known = sorted({word.lower() for string in strings for word in re.findall("[A-Za-z]{2,20}", string)})
+    names = [character * 30 for character in _ALPHABET for _ in range(20)]
+    for i in range(n):
+        source = known if known and i % 2 else _NAME_WORDS
+        words = [source[k] for k in rng.integers(0, len(source), rng.integers(2, 6))]
+        digits = "".join(map(str, rng.integers(0, 10, 20)))
+        capitals = [word.capitalize() for word in words]
+        forms = ["".join(capitals), words[0] + "".join(capitals[1:]), "_".join(words).upper(), "/".join(words), "-".join(words)]
+        forms += [digits, "-".join(re.findall("..", digits))]
+        names.append(forms[i // 2 % len(forms)])
+    return names
+
+
 def labelled_strings(docs: DataFrame, text: str = "text", most: int = TRAINING_STRINGS) -> DataFrame:
     """At most ``most`` strings of either label out of all texts: those the rules report, and ordinary identifiers.
 
@@ -121,15 +151,15 @@ def rule_spans(value: str) -> list[tuple[str, int, int]]:
 
 
 def random_spans(value: str, covered: list[tuple[str, int, int]], ratio: np.ndarray) -> list[tuple[str, int, int]]:
-    """Strings outside the covered spans that look random. They hold both letters and digits."""
+    """Strings outside the covered spans that look random."""
     spans = []
     for match in _STRING.finditer(value):
-        mixed = re.search("[0-9]", match[0]) and re.search("[A-Za-z]", match[0])
-        if not mixed or any(start < match.end() and match.start() < end for _, start, end in covered):
+        if any(start < match.end() and match.start() < end for _, start, end in covered):
             continue
         codes = _codes(match[0])
-        total = ratio[codes[:-1], codes[1:]].sum()
-        if total >= max(LEAST_RATIO, LEAST_RATIO_PER_CHARACTER * len(codes)):
+        # A transition that is repeated, as in laughter, tells nothing new.
+        steps = np.unique(codes[:-1] * len(ratio) + codes[1:])
+        if ratio.ravel()[steps].sum() >= max(LEAST_RATIO, LEAST_RATIO_PER_CHARACTER * len(steps)):
             spans.append(("random", match.start(), match.end()))
     return spans
 

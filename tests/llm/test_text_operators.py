@@ -15,7 +15,7 @@ from cormorant.llm.masked_lm import train_network, with_pseudo_likelihood
 from cormorant.llm.near_duplicates import near_duplicates
 from cormorant.llm.personal_data import mask_personal_data, personal_data_spans, span_list
 from cormorant.llm.repeated_passages import PASSAGE, remove_repeated_passages
-from cormorant.llm.secret_scan import rule_spans, secret_spans, train_ratio, random_strings
+from cormorant.llm.secret_scan import random_spans, rule_spans, secret_spans, train_ratio, random_strings
 from cormorant.llm.word_pieces import VOCABULARY_FILE, decode, encode, read_vocabulary
 
 ODD = [None, "", " ", "a", "é 漢字 🙂", "x" * 5000, "\n\t \r\n"]
@@ -75,6 +75,16 @@ def test_secrets(spark):
     assert rule_spans("TOKEN:abcdef") == [("assign", 0, 12)]
 
 
+def test_keys_of_letters_only():
+    # The keys are made up.
+    ratio = train_ratio(random_strings(500), ["internationalization", "getUserAccount", "long-path-name/of/things"] * 50)
+    for key in ("xKdQmLzPtRvWcYbNfJhG", "QZJXKVWPYBHGFMCDLTRN", "qzjxkvwpybhgfmcdltrnqx"):
+        assert random_spans(f"see {key} here", [], ratio) == [("random", 4, 4 + len(key))]
+    names = "incomprehensibilities counterrevolutionaries AbstractSingletonProxyFactoryBean MAXIMUM_CONNECTION_TIMEOUT_SECONDS"
+    names += " XMLHttpRequestEventTarget src/main/java/org/apache/spark 4111111111111111 2024-01-01-12-30-00 ==================== HAHAHAHAHAHAHAHAHAHA"
+    assert random_spans(names, [], ratio) == []
+
+
 def test_repeated_passages_match_brute_force(spark):
     texts = sentences(1, 12)
     texts += [texts[0], texts[1][40:300] + texts[2][:250], "ab" * 300, "é" * 150, texts[3] + texts[3], *ODD]
