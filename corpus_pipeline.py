@@ -17,8 +17,8 @@ from cormorant.llm.quality import train_quality, with_quality
 from cormorant.llm.word_pieces import decode, encode, read_vocabulary
 from cormorant.session import cut_lineage, output_path
 
-#: Documents below this score are rejected. It lies below one half, so that short texts get the benefit of the doubt.
-LEAST_QUALITY = 0.35
+#: Documents below this score are rejected. From one half on, the classifier takes a document for a good one.
+LEAST_QUALITY = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -83,6 +83,15 @@ def test_pipeline(spark, sf0001):
     assert (kept.n_chars == kept.text.str.len()).all()
 
 
+def test_documents_taken_for_bad_ones_go(spark, sf0001, monkeypatch):
+    import corpus_pipeline
+
+    monkeypatch.setattr(corpus_pipeline, "train_quality", lambda docs, labels: None)
+    monkeypatch.setattr(corpus_pipeline, "with_quality", lambda docs, machine, into: docs.withColumn(into, F.col("doc_id") / 100))
+    docs = spark.createDataFrame([(34,), (40,), (49,), (50,), (90,)], "doc_id long")
+    assert {r.doc_id for r in corpus_pipeline.keep_good_quality(spark, docs, sf0001).collect()} == {50, 90}
+
+
 def test_one_row_of_each_group_stays(spark):
     import corpus_pipeline
 
