@@ -15,7 +15,9 @@ is ever sequenced in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cormorant.functions.text import (
@@ -29,6 +31,7 @@ from cormorant.operators.relational import count_by, distinct_by_key, sort_by_co
 from cormorant.operators.sequence import bigram_text, inline_pairs, successor_pairs
 from cormorant.operators.sketches import frequent_items
 from cormorant.session import output_path
+from cormorant.sources.files import read_text_lines
 from cormorant.sources.tables import read_table
 
 LINE_KEYS = ("line_id", "book_id", "line_no")
@@ -266,3 +269,27 @@ def load_book_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, "load_book_lines")
     clean.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
     return spark.read.schema(clean.schema).parquet(path).orderBy(*order)
+
+
+# ---------------------------------------------------------------- text files
+
+
+def text_corpus_report(spark: SparkSession, path: str) -> DataFrame:
+    """The most frequent words, content words and bigrams of a text file or a folder of text files.
+
+    One row per report and rank: the 20 first ``words``, 15 ``content`` words, 10 ``bigrams``, and 10 ``bigrams_custom``,
+    for which the titles are stop words too. Bigrams cross line ends but not file ends.
+    """
+    texts = read_text_lines(spark, path).select(
+        F.col("file_path").alias("book_id"), "line_no", F.col("line_no").alias("line_id"), "value"
+    )
+    bigram = bigram_text().alias("term")
+    terms = {
+        "words": (20, exploded(tokenized(texts, "word")).select(F.col("word").alias("term"))),
+        "content": (15, exploded(tokenized(texts, "content")).select(F.col("word").alias("term"))),
+        "bigrams": (10, token_successors(texts).select(bigram)),
+        "bigrams_custom": (10, token_successors(texts, TITLE_STOP_WORDS).select(bigram)),
+    }
+    by_count = Window.partitionBy("report").orderBy(F.desc("count"), "term")
+    parts = [top_k(count_by(found, "term"), "term", k).select(F.lit(name).alias("report"), "*") for name, (k, found) in terms.items()]
+    return reduce(DataFrame.unionByName, parts).select("report", F.row_number().over(by_count).alias("rank"), "term", "count")
