@@ -12,13 +12,20 @@ checkpoint and processes only files it has not seen.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from cormorant.functions import vectors as V
 from cormorant.operators.least_squares import LinearFit, slopes
 from cormorant.operators.network import network_from_table
+from cormorant.operators.sequence import bigram_text
 from cormorant.plans import flock, frames, inference, regression
 from cormorant.functions.text import word_tokens
 from cormorant.plans.corpus import tokenized, within_line_bigrams
@@ -81,6 +88,63 @@ def streaming_bigram_count_within_lines(
     return latest(spark, folders, ["bigram"], "bigram string, count bigint")
 
 
+#: Lines whose numbers share this range are kept in order together, as one state.
+LINES_PER_STATE = 4096
+LINE_STATE = "nos array<long>, ids array<long>, firsts array<string>, lasts array<string>"
+PAIR_CHANGES = "book_id long, bucket long, word string, next_word string, change long"
+
+
+def _pair_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Put new lines between the known ones of their bucket and report which pairs that adds and takes back.
+
+    The last row has no ``change``: it holds the first and the last token of the whole bucket."""
+    places, ends = [], []
+    if state.exists:
+        nos, ids, firsts, lasts = state.get
+        places, ends = list(zip(nos, ids)), list(zip(firsts, lasts))
+    changes = Counter()
+    for batch in batches:
+        for no, line, tokens in zip(batch["line_no"].tolist(), batch["line_id"].tolist(), batch["tokens"]):
+            at = bisect_left(places, (no, line))
+            if places[at : at + 1] == [(no, line)]:
+                continue  # delivered before
+            tokens = list(tokens)
+            changes.update(zip(tokens, tokens[1:]))
+            if at > 0:
+                changes[ends[at - 1][1], tokens[0]] += 1
+            if at < len(places):
+                changes[tokens[-1], ends[at][0]] += 1
+            if 0 < at < len(places):
+                changes[ends[at - 1][1], ends[at][0]] -= 1
+            places.insert(at, (no, line))
+            ends.insert(at, (tokens[0], tokens[-1]))
+    state.update(tuple(list(column) for column in (*zip(*places), *zip(*ends))))
+    rows = [(*key, *pair, n) for pair, n in changes.items() if n]
+    yield pd.DataFrame([*rows, (*key, ends[0][0], ends[-1][1], None)], columns=["book_id", "bucket", "word", "next_word", "change"]).astype({"change": "Int64"})
+
+
+def streaming_per_book_bigram_counts(
+    spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Running counts of each book's adjacent content words, across line ends, for lines in any order of arrival.
+
+    A line that arrives between two others takes back the pair that joined them. The state of a bucket of line numbers
+    keeps its lines' first and last tokens in order. Each micro-batch logs its changes of the counts and the ends of the
+    buckets that it touched; pairs that cross from one bucket to the next follow from the latest ends."""
+    folders = _folders(spark, "streaming_per_book_bigram_counts", folders)
+    lines = tokenized(table_stream(spark, tables_dir, "book_lines", files_per_trigger), "content").where(F.size("tokens") > 0)
+    keyed = lines.withColumn("bucket", F.floor(F.col("line_no") / LINES_PER_STATE)).groupBy("book_id", "bucket")
+    changes = keyed.applyInPandasWithState(_pair_changes, PAIR_CHANGES, LINE_STATE, "append", "NoTimeout")
+    run_batches(changes, folders, lambda batch, number: batch.write.mode("overwrite").parquet(f"{folders.output}/batch={number}"))
+    log = spark.read.schema(f"{PAIR_CHANGES}, batch long").parquet(folders.output)
+    ends = log.where("change is null").groupBy("book_id", "bucket").agg(F.max_by(F.struct("word", "next_word"), "batch").alias("ends"))
+    following = F.lead("ends.word").over(Window.partitionBy("book_id").orderBy("bucket"))
+    across = ends.select("book_id", F.col("ends.next_word").alias("word"), following.alias("next_word"), F.lit(1).cast("long").alias("change"))
+    pairs = log.where("change is not null").select(across.columns).unionByName(across.where("next_word is not null"))
+    counts = pairs.groupBy("book_id", bigram_text().alias("bigram")).agg(F.sum("change").alias("count"))
+    return counts.where("count > 0")
+
+
 def frame_catalog_stream(
     spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:

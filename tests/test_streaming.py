@@ -118,3 +118,10 @@ def test_mlp_classify_resumes(spark, tmp_path, sf0001):
                    lambda d, f: jobs.streaming_mlp_classify(spark, d, folders=f), ("mlp_layers",))
     want = inference.mlp_classify(spark, sf0001)
     assert _rows(got.select("row_id", "prediction")) == _rows(want.select("row_id", "prediction"))
+
+
+def test_bigrams_of_books_after_restart(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "LINES_PER_STATE", 16)
+    run = lambda tables, folders: jobs.streaming_per_book_bigram_counts(spark, tables, folders=folders, files_per_trigger=1)
+    got = _restart(spark, tmp_path, sf0001, "book_lines", run)
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in corpus.per_book_bigram_counts(spark, sf0001).collect()}
