@@ -9,6 +9,7 @@ Null and empty texts have no ids and decode to an empty text. Further columns pa
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -77,20 +78,12 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "id
 
 
 def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
-    """Add the text that the ids stand for: their pieces, joined by single spaces."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    """Add the text that the ids stand for: their pieces, joined by single spaces.
 
-    @F.arrow_udf("string")
-    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _tokenizer(shared.value)
-        pieces = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
-        for rows in batches:
-            for first in range(0, len(rows), ROWS_AT_ONCE):
-                part = rows.slice(first, ROWS_AT_ONCE)
-                ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy())])
-                yield pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(part.flatten())), " ")
-
-    return docs.withColumn(into, text(F.col(ids)))
+    The pieces are a literal array in the query plan, so that no second Python worker loads the vocabulary."""
+    tokenizer = _tokenizer(vocabulary)
+    pieces = F.from_json(F.lit(json.dumps([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])), "array<string>")
+    return docs.withColumn(into, F.coalesce(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), " "), F.lit("")))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
