@@ -2,10 +2,9 @@
 
 A network is a list of layers ``(W, b, activation)``, W of shape (units, inputs).
 Weights come either from a layer table (one row per output unit) or from a seeded
-generator. Table weights are checked for shape and size before they are collected, so
-only a bounded model is shipped to the executors with the function; generated weights
-are rebuilt inside each Python worker from the seed, so a model of any size never
-passes through the driver.
+generator. Table weights are checked for shape and stored as one file per layer, which
+the workers read in turn; generated weights are rebuilt inside each Python worker from
+the seed. Either way no weight passes through the driver.
 
 Scoring is a scalar pandas UDF: each Arrow batch of feature arrays becomes one matrix,
 multiplied through the layers in float64. Rows whose features are null (invalid rows
@@ -18,54 +17,63 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-# Largest model (in parameters) that may be collected from a layer table and shipped
-# with the scoring function: 64 MB of float64 weights.
-MAX_TABLE_PARAMETERS = 8_000_000
-
+from cormorant.session import output_path
+from cormorant.sources.files import write_files
 
 @dataclass(frozen=True)
 class Layer:
-    weights: np.ndarray  # (units, inputs)
-    bias: np.ndarray  # (units,)
+    """A layer in a file: for each unit its bias and its weights, as 64-bit floats."""
+
+    path: str
+    units: int
+    inputs: int
     activation: str  # "relu" or "none"
 
 
 def network_from_table(layers_df: DataFrame, model_id: int, n_inputs: int) -> list[Layer]:
-    """Collect and validate one model of a layer table
-    (``model_id, layer, unit, weights, bias, activation``)."""
+    """Validate one model of a layer table (``model_id, layer, unit, weights, bias, activation``) and store its layers.
+
+    Each layer becomes a file in the shared folder of the session, written by the task that holds the layer. The driver
+    only sees a summary of each layer, so the model can be of any size as long as a single layer fits a task.
+    """
     model = layers_df.filter(F.col("model_id") == F.lit(model_id))
-    size = model.agg(
-        F.count(F.lit(1)).alias("units"), F.coalesce(F.sum(F.size("weights")), F.lit(0)).alias("params")
-    ).first()
-    if size["units"] == 0:
+    found = model.groupBy("layer").agg(
+        F.count(F.lit(1)).alias("units"),
+        (F.count_distinct("unit") == F.max("unit") + 1).alias("numbered"),
+        F.min("unit").alias("first"),
+        F.min(F.size("weights")).alias("fewest"),
+        F.max(F.size("weights")).alias("most"),
+        F.sort_array(F.collect_set("activation")).alias("activations"),
+    )
+    found = found.orderBy("layer").collect()
+    if not found:
         raise ValueError(f"model {model_id} has no layers")
-    if size["params"] + size["units"] > MAX_TABLE_PARAMETERS:
-        raise ValueError(f"model {model_id} has {size['params']} weights, above the shipping limit")
-    rows = model.select("layer", "unit", "weights", "bias", "activation").collect()
-    by_layer: dict[int, list] = {}
-    for r in rows:
-        by_layer.setdefault(int(r["layer"]), []).append(r)
-    layers = []
-    expected_inputs = n_inputs
-    for position, number in enumerate(sorted(by_layer), start=1):
-        if number != position:
+    folder, layers = output_path(layers_df.sparkSession, "network"), []
+    for position, layer in enumerate(found, start=1):
+        if layer["layer"] != position:
             raise ValueError(f"model {model_id}: layers are not numbered 1..n")
-        units = sorted(by_layer[number], key=lambda r: r["unit"])
-        if [r["unit"] for r in units] != list(range(len(units))):
-            raise ValueError(f"model {model_id} layer {number}: units are not 0..n-1")
-        acts = {r["activation"] for r in units}
-        if len(acts) != 1 or not acts <= {"relu", "none"}:
-            raise ValueError(f"model {model_id} layer {number}: mixed or unknown activation {acts}")
-        w = np.array([r["weights"] for r in units], dtype=np.float64)
-        if w.ndim != 2 or w.shape[1] != expected_inputs:
-            raise ValueError(f"model {model_id} layer {number}: expected {expected_inputs} inputs")
-        b = np.array([r["bias"] for r in units], dtype=np.float64)
-        layers.append(Layer(w, b, acts.pop()))
-        expected_inputs = w.shape[0]
+        if not layer["numbered"] or layer["first"] != 0 or layer["units"] <= 0:
+            raise ValueError(f"model {model_id} layer {position}: units are not 0..n-1")
+        if len(layer["activations"]) != 1 or layer["activations"][0] not in ("relu", "none"):
+            raise ValueError(f"model {model_id} layer {position}: mixed or unknown activation {set(layer['activations'])}")
+        if not layer["fewest"] == layer["most"] == n_inputs:
+            raise ValueError(f"model {model_id} layer {position}: expected {n_inputs} inputs")
+        layers.append(Layer(f"{folder}/{position}.f64", layer["units"], n_inputs, layer["activations"][0]))
+        n_inputs = layer["units"]
+
+    def pack(units: pa.Table) -> pa.Table:
+        units = units.sort_by("unit")
+        weights = units["weights"].combine_chunks().flatten().to_numpy().reshape(len(units), -1)
+        content = np.column_stack([units["bias"].to_numpy(), weights]).tobytes()
+        return pa.table({"file": [f"{units['layer'][0].as_py()}.f64"], "content": pa.array([content], pa.binary())})
+
+    packed = model.select("layer", "unit", "weights", "bias").groupBy("layer").applyInArrow(pack, "file string, content binary")
+    write_files(packed, folder)
     return layers
 
 
@@ -107,9 +115,23 @@ def _scorer(get_layers, dtype):
 
 
 def logits_column(features: Column, layers: list[Layer]) -> Column:
-    """Logits of a table-loaded network for each feature array (null stays null)."""
-    frozen = tuple((l.weights, l.bias, l.activation == "relu") for l in layers)
-    fn = pandas_udf(_scorer(lambda: frozen, np.float64), "array<double>")
+    """Logits of a stored network for each feature array (null stays null).
+
+    A batch of rows passes through one layer after the other, and each layer is read when its turn comes, so that a
+    worker never holds more than one."""
+    parts = [(layer.path.removeprefix("file:"), layer.units, layer.activation == "relu") for layer in layers]
+
+    def stored():
+        import numpy as np
+        from pyarrow import fs as pafs
+
+        for path, units, relu in parts:
+            filesystem, place = pafs.FileSystem.from_uri(path)
+            with filesystem.open_input_file(place) as file:
+                values = np.frombuffer(file.read(), np.float64).reshape(units, -1)
+            yield values[:, 1:], values[:, 0], relu
+
+    fn = pandas_udf(_scorer(stored, np.float64), "array<double>")
     return fn(features)
 
 

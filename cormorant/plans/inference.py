@@ -64,12 +64,21 @@ def mlp_classify(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_M
     return spark.read.parquet(path)
 
 
+def mlp_classify_stored_network(spark: SparkSession, tables_dir: str, layers_path: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Predictions of a network of any size, read from the layer table at ``layers_path``; null for unusable rows."""
+    layers = network_from_table(spark.read.parquet(layers_path), model_id, N_INPUTS)
+    # The network weighs more than the rows, so that rows are dealt out evenly before they are scored.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = feature_rows(spark, tables_dir).select("row_id", "features").repartition(tasks, "row_id")
+    return classify(rows, layers).select("row_id", "prediction")
+
+
 def mlp_class_counts(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Rows per predicted class, every output class listed, plus invalid rows under null."""
     layers = network_from_table(layer_table(spark, tables_dir), model_id, N_INPUTS)
     preds = classify(feature_rows(spark, tables_dir), layers)
     counts = preds.groupBy("prediction").agg(F.count(F.lit(1)).alias("rows"))
-    n_out = layers[-1].weights.shape[0]
+    n_out = layers[-1].units
     classes = spark.range(n_out).select(F.col("id").cast("int").alias("prediction"))
     listed = classes.join(counts, "prediction", "left").select(
         "prediction", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cormorant.functions.numeric import is_finite
-from cormorant.operators.least_squares import LinearFit, fit_ols
+from cormorant.operators.least_squares import LinearFit, fit_by_qr, fit_ols
 from cormorant.operators.relational import distinct_by_key
-from cormorant.session import output_path
+from cormorant.session import cut_lineage, output_path
 from cormorant.sources.tables import read_table
 
 KEY = "obs_id"
@@ -185,3 +185,26 @@ def validate_reg_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = spark.read.parquet(path)
     checked.filter(F.col("status") != "ok").write.parquet(f"{path}-quarantine")
     return checked.select(KEY, "copies", "status")
+
+
+def regression_outliers_from_csv(spark: SparkSession, path: str, k: float = 3.0) -> DataFrame:
+    """Fit the last column of a CSV file or folder on all others and flag the outliers.
+
+    The header gives the names. Lines with a field that is empty, no number or not finite are written to a quarantine
+    table as they stand. The others are saved as CSV with a header and ``Outlier``, and returned as read back.
+    """
+    out_dir = output_path(spark, "regression_outliers_from_csv")
+    text = spark.read.option("header", "true").csv(path)
+    names = text.columns
+    places = [f"c{place}" for place in range(len(names))]
+    text = text.toDF(*places)
+    numbers = [F.col(place).try_cast("double") for place in places]
+    usable = F.forall(F.array(*numbers), is_finite)
+    text.where(~usable).toDF(*names).write.parquet(f"{out_dir}/quarantine")
+    clean = cut_lineage(text.where(usable).select(*[number.alias(place) for number, place in zip(numbers, places)]))
+    schema = ", ".join(f"{place} double" for place in places) + ", Outlier int"
+    if not clean.isEmpty():
+        flagged = flag_outliers(clean, fit_by_qr(clean, places[:-1], places[-1]), k)
+        flagged.toDF(*names, "Outlier").write.option("header", "true").csv(f"{out_dir}/flagged")
+        return spark.read.schema(schema).option("header", "true").csv(f"{out_dir}/flagged").toDF(*names, "Outlier")
+    return spark.createDataFrame([], schema).toDF(*names, "Outlier")
