@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cormorant.llm.columns import free_name
+
 #: Kind: the pattern that proposes a span. Repetitions are possessive and start at the edge of a run of
 #: their characters, so that a long text without a match is read once.
 PATTERNS = {
@@ -134,19 +136,19 @@ def personal_data_spans(docs: DataFrame, text: str = "text", into: str = "person
     ``into`` is array<struct<kind, start, end, score>>, by kind in the order of PATTERNS and then by start.
     """
     own = F.coalesce(F.col(text), F.lit(""))
-    found = docs
+    found, own_hits = docs, {kind: free_name(docs, f"_{into}_{kind}") for kind in PATTERNS}
     for kind, pattern in PATTERNS.items():
         hits = F.regexp_extract_all(own, F.lit(pattern), F.lit(0))
         if kind in REQUIRED:
             hits = F.when(own.contains(REQUIRED[kind]), hits)
-        found = found.withColumn(f"_{into}_{kind}", hits)
-    spans = [_spans_of(kind, own, F.col(f"_{into}_{kind}")) for kind in PATTERNS]
-    return found.withColumn(into, F.concat(*spans)).drop(*(f"_{into}_{kind}" for kind in PATTERNS))
+        found = found.withColumn(own_hits[kind], hits)
+    spans = [_spans_of(kind, own, F.col(own_hits[kind])) for kind in PATTERNS]
+    return found.withColumn(into, F.concat(*spans)).drop(*own_hits.values())
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace personal data by its kind in angle brackets. Overlapping spans become one, named after the first."""
-    spans = "_personal_data"
+    spans, merged_spans = free_name(docs, "_personal_data"), free_name(docs, "_merged")
 
     def merge(done: Column, span: Column) -> Column:
         last = F.try_element_at(done, F.lit(-1))
@@ -159,9 +161,9 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         F.transform(F.col(spans), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     )
     merged = F.aggregate(by_start, F.array().cast("array<struct<start:int,end:int,kind:string>>"), merge)
-    before = F.concat(F.array(F.lit(0)), F.transform(F.col("_merged"), lambda s: s["end"]))
+    before = F.concat(F.array(F.lit(0)), F.transform(F.col(merged_spans), lambda s: s["end"]))
     pieces = F.zip_with(
-        F.col("_merged"),
+        F.col(merged_spans),
         before,
         lambda s, done: F.when(s.isNull(), F.substr(F.col(text), done + 1)).otherwise(
             F.concat(F.substr(F.col(text), done + 1, s["start"] - done), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
@@ -169,9 +171,9 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     return (
         personal_data_spans(docs, text, spans)
-        .withColumn("_merged", F.when(F.size(spans) > 0, merged))
-        .withColumn(text, F.when(F.col("_merged").isNotNull(), F.concat_ws("", pieces)).otherwise(F.col(text)))
-        .drop(spans, "_merged")
+        .withColumn(merged_spans, F.when(F.size(spans) > 0, merged))
+        .withColumn(text, F.when(F.col(merged_spans).isNotNull(), F.concat_ws("", pieces)).otherwise(F.col(text)))
+        .drop(spans, merged_spans)
     )
 
 

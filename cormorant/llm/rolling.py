@@ -9,13 +9,15 @@ mixed; equal byte ranges always get equal hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 
 #: Text processed at once, in bytes; one longer text is processed alone.
 BLOCK_BYTES = 1 << 19
+#: Bytes in a piece, as many as fill one 64-bit number.
+GRAM = 8
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -74,23 +76,52 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class RangeHash:
-    """Hashes of byte ranges of one block."""
+    """Hashes of byte ranges of one block.
+
+    Ranges of GRAM bytes or more are hashed by their overlapping pieces of GRAM bytes, each mixed before the sum. A plain
+    sum over bytes modulo 2**64 would give the same hash to some regular strings, such as long ones in the Thue-Morse
+    order and their complements.
+    """
 
     def __init__(self, data: np.ndarray, seed: int = 11) -> None:
-        forward, self._back = _powers(seed, len(data) + 1)
-        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_byte_codes(seed)[data] * forward[: len(data)], out=self._sums[1:])
+        self._data, self._seed = data, seed
+        self._forward, self._back = _powers(seed, len(data) + 1)
+
+    def _running(self, codes: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(codes * self._forward[: len(codes)], out=sums[1:])
+        return sums
+
+    @cached_property
+    def _byte_sums(self) -> np.ndarray:
+        return self._running(_byte_codes(self._seed)[self._data])
+
+    @cached_property
+    def _gram_sums(self) -> np.ndarray:
+        n = max(len(self._data) - GRAM + 1, 0)
+        grams = np.zeros(n, dtype=np.uint64)
+        for first in range(min(GRAM, n)):
+            count = (len(self._data) - first) // GRAM
+            grams[first::GRAM] = np.frombuffer(self._data[first : first + count * GRAM].tobytes(), dtype="<u8")
+        return self._running(mix(grams + _byte_codes(self._seed)[0]))
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Mixed hash of data[start:end] for each pair."""
-        return mix((self._sums[ends] - self._sums[starts]) * self._back[starts])
+        long = ends - starts >= GRAM
+        sums = np.zeros(len(starts), dtype=np.uint64)
+        if not long.all():
+            sums[~long] = self._byte_sums[ends[~long]] - self._byte_sums[starts[~long]]
+        if long.any():
+            sums[long] = self._gram_sums[ends[long] - GRAM + 1] - self._gram_sums[starts[long]]
+        return mix(sums * self._back[starts])
 
     def windows(self, size: int) -> np.ndarray:
         """Mixed hash of every range of ``size`` bytes, by start."""
-        n = len(self._sums) - size
+        n = len(self._data) + 1 - size
         if n <= 0:
             return np.zeros(0, dtype=np.uint64)
-        return mix((self._sums[size:] - self._sums[:n]) * self._back[:n])
+        sums, width = (self._gram_sums, size - GRAM + 1) if size >= GRAM else (self._byte_sums, size)
+        return mix((sums[width : width + n] - sums[:n]) * self._back[:n])
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:

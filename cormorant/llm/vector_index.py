@@ -7,7 +7,7 @@ runs a beam search in every shard; the best candidates of all shards are its nei
 Nearness is the cosine, in double precision on the original vectors; ties go to the smaller id. Equal vectors share
 one graph node, so repeated vectors neither crowd out others nor get lost. Null, empty and zero vectors, vectors with
 null or non-finite components, and rows without an id take no part. A query is never its own neighbour. Vectors are
-only compared with others of the same length.
+only compared with others of the same length. Rows that repeat an id count once.
 """
 
 from __future__ import annotations
@@ -135,12 +135,13 @@ _SHARD = "size_class int, shard int, vectors binary, ids binary, bounds binary,
 
 
 def usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
-    """Rows that take part, as (id, vector, size_class)."""
+    """Rows that take part, as (id, vector, size_class). Rows that repeat an id count once."""
     vector = F.col("vector")
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (
         vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("vector"))
         .where(F.col("id").isNotNull() & sound & F.exists(vector, lambda x: x != 0))
+        .dropDuplicates(["id"])
         .withColumn("size_class", F.size("vector"))
     )
 
