@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cormorant.llm.columns import free_name, set_aside
 from cormorant.llm.contamination import with_passages
 from cormorant.llm.near_duplicates import near_duplicates
 from cormorant.llm.personal_data import mask_personal_data
@@ -24,7 +25,8 @@ LEAST_QUALITY = 0.5
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. It learns from the table ``labels``."""
     machine = train_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return with_quality(docs, machine, into="_quality").where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
+    score = free_name(docs, "_quality")
+    return with_quality(docs, machine, into=score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,8 +47,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the table ``benchmark``."""
-    found = with_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), into="_passages")
-    return found.where(F.size("_passages") == 0).drop("_passages")
+    passages = free_name(docs, "_passages")
+    found = with_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), into=passages)
+    return found.where(F.size(passages) == 0).drop(passages)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,8 +58,8 @@ def mask_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the token ids of each text, their number, and the text decoded from them."""
-    vocabulary = read_vocabulary()
+    """Add ``ids``, the token ids of each text, ``n_tokens`` and ``decoded``. Columns that had these names get an underscore."""
+    vocabulary, docs = read_vocabulary(), set_aside(docs, "ids", "n_tokens", "decoded")
     encoded = encode(docs, vocabulary).withColumn("n_tokens", F.size("ids").cast("long"))
     return decode(encoded, vocabulary)
 
