@@ -70,9 +70,14 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "id
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Spark runs a task per core already; more threads would only take more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = _tokenizer(shared.value)
         for words in batches:
             yield from _encode_words(words, tokenizer)
+            # Give a batch back before the next one comes.
+            del words
+            pa.default_memory_pool().release_unused()
 
     return docs.withColumn(into, ids(F.split(F.coalesce(F.col(text), F.lit("")), "[ \t\r\n]+")))
 
