@@ -1,15 +1,16 @@
 """Benchmark contamination: texts that hold a passage of a benchmark item, exactly or with few edits.
 
-An item is cut into overlapping passages of PASSAGE_BYTES, one beginning every quarter of that length; a shorter item is
-one passage. A text is contaminated by an item if it holds one of its passages with at most one edit in ten. Case is
-ignored and any ASCII white space counts as a space.
+Any PASSAGE_BYTES in a row are a passage of an item; a shorter item is one passage. A text is contaminated by an item if
+it holds one of its passages with at most one edit in ten. Case is ignored and any ASCII white space counts as a space.
 
 By the q-gram lemma such a passage shares a minimum number of q-grams with the text, on neighbouring diagonals.
-Shared q-grams are therefore counted in overlapping bands of diagonals, and only bands that reach the minimum within
-the length of a passage are verified, by alignment within the band. Benchmarks are broadcast in blocks of bounded size, one pass each.
+Shared q-grams are therefore counted in overlapping bands of diagonals. Only passages that reach the minimum within a band
+are verified, by alignment within the band. Benchmarks are broadcast in blocks of bounded size, and each block is released
+before the next one is sent.
 
-Null and empty texts and items match nothing, and neither do items below LEAST_BYTES. Repeated items are reported
-each under their own id, repeated texts once per row.
+Items below EDITED_BYTES must stand in the text unchanged. Those shorter than a q-gram stand in nearly every text, so they
+only match texts that hold nothing else. Null and empty texts and items match nothing. Items that share a text are reported
+each under their own id, repeated rows of one item once, and repeated texts once per row.
 """
 
 from __future__ import annotations
@@ -23,15 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cormorant.llm.rolling import RangeHash, lower_ascii, text_blocks
+from cormorant.session import cut_lineage
 
 PASSAGE_BYTES = 96
-LEAST_BYTES = 40
+#: Shorter items must be found without an edit.
+EDITED_BYTES = 40
 EDIT_SHARE = 0.1
 GRAM = 8
 #: Diagonals in a band; bands overlap by half, which is more than the edits of a passage can shift it.
 BAND = 20
 #: Bytes of benchmark text that are broadcast at once.
 BENCHMARK_BLOCK_BYTES = 4_000_000
+#: Passages aligned at once.
+_ALIGNED = 2048
 _SLOTS = 1 << 20
 
 
@@ -57,49 +62,75 @@ class Benchmark:
         self.grams, self.first, self.count = np.unique(grams[order], return_index=True, return_counts=True)
         self.slots = np.zeros(_SLOTS, dtype=bool)
         self.slots[(self.grams % np.uint64(_SLOTS)).astype(np.int64)] = True
-        sizes = np.array([min(len(text), PASSAGE_BYTES) for text in self.texts], dtype=np.int64)
-        self.least = np.maximum(sizes + 1 - GRAM * (1 + (sizes * EDIT_SHARE).astype(np.int64)), 1)
+        self.longest = max((len(text) for text in self.texts), default=0)
+        self.least = np.array([least_shared(min(len(text), PASSAGE_BYTES)) for text in self.texts], dtype=np.int64)
+        self.tiny = {}
+        for number, text in enumerate(self.texts):
+            if 0 < len(text) < GRAM:
+                self.tiny.setdefault(text.tobytes(), []).append(number)
 
 
-def passage_edits(item: np.ndarray, text: np.ndarray, diagonal: int) -> int | None:
+def edit_budget(size: int) -> int:
+    """Edits that a passage of ``size`` bytes may have."""
+    return int(size * EDIT_SHARE) if size >= EDITED_BYTES else 0
+
+
+def least_shared(size: int) -> int:
+    """Q-grams that a passage of ``size`` bytes still shares with a text after all edits of its budget."""
+    return max(size + 1 - GRAM * (1 + edit_budget(size)), 1)
+
+
+def passage_edits(item: np.ndarray, text: np.ndarray, diagonal: int, places: np.ndarray) -> int | None:
     """Fewest edits of a passage of the item found in the text, starting near a diagonal; None if beyond the budget.
 
-    The diagonal is a place in the text minus the place in the item. Starts up to BAND later count as near.
+    The diagonal is a place in the text minus the place in the item. Starts up to BAND later count as near. ``places`` are
+    those of the shared q-grams in the item, ascending. Only passages that hold enough of them are aligned.
     """
     size = min(len(item), PASSAGE_BYTES)
-    budget = int(size * EDIT_SHARE)
-    starts = list(range(0, len(item) - size, size // 4)) + [len(item) - size]
-    low, high = max(diagonal - budget, 0), diagonal + len(item) + BAND + budget
-    near = text[low:high].tobytes()
-    if any(item[s : s + size].tobytes() in near for s in starts):
-        return 0
+    budget, inner = edit_budget(size), size - GRAM
+    starts = np.arange(max(int(places[0]) - inner, 0), min(int(places[-1]), len(item) - size) + 1)
+    shared = np.searchsorted(places, starts + inner, side="right") - np.searchsorted(places, starts)
+    whole = starts[shared == inner + 1]
+    if len(whole):
+        low = max(diagonal + int(whole[0]), 0)
+        if item[whole[0] : whole[0] + size].tobytes() in text[low : low + size + BAND].tobytes():
+            return 0
+    starts = starts[shared >= least_shared(size)]
     width = BAND + 2 * budget + 1
     steps = np.arange(width)
     best = budget + 1
-    for start in starts:
-        origin = diagonal + start - budget
-        places = np.arange(origin, origin + size + width)
-        inside = (places >= 0) & (places < len(text))
-        window = np.where(inside, text[np.clip(places, 0, len(text) - 1)].astype(np.int16), -1)
-        costs = np.zeros(width, dtype=np.int64)
+    for first in range(0, len(starts), _ALIGNED):
+        some = starts[first : first + _ALIGNED]
+        base = int(some[0])
+        spots = np.arange(base, int(some[-1]) + size + width) + diagonal - budget
+        inside = (spots >= 0) & (spots < len(text))
+        near = np.where(inside, text[np.clip(spots, 0, len(text) - 1)].astype(np.int16), -1)
+        windows = np.lib.stride_tricks.sliding_window_view(near, width)
+        costs = np.zeros((len(some), width), dtype=np.int64)
         for i in range(size):
-            changed = costs + (window[i : i + width] != item[start + i])
-            changed[:-1] = np.minimum(changed[:-1], costs[1:] + 1)
-            costs = np.minimum.accumulate(changed - steps) + steps
-            if costs.min() >= best:
+            changed = costs + (windows[some - base + i] != item[some + i][:, None])
+            changed[:, :-1] = np.minimum(changed[:, :-1], costs[:, 1:] + 1)
+            costs = np.minimum.accumulate(changed - steps, axis=1) + steps
+            within = costs.min(axis=1) < best
+            some, costs = some[within], costs[within]
+            if not len(some):
                 break
         else:
             best = int(costs.min())
+        if best == 0:
+            break
     return best if best <= budget else None
 
 
 def find_passages(data: np.ndarray, offsets: np.ndarray, benchmark: Benchmark) -> list[tuple[int, int, int]]:
     """Row, item number and edits of every contaminated pair in one block of text."""
     text = normalised(data)
+    short = np.flatnonzero(np.diff(offsets) < GRAM) if benchmark.tiny else []
+    equal = [(int(row), item, 0) for row in short for item in benchmark.tiny.get(text[offsets[row] : offsets[row + 1]].tobytes(), [])]
     grams = RangeHash(text).windows(GRAM)
     spots = np.flatnonzero(benchmark.slots[(grams % np.uint64(_SLOTS)).astype(np.int64)])
     if not len(spots) or not len(benchmark.grams):
-        return []
+        return equal
     place = np.minimum(np.searchsorted(benchmark.grams, grams[spots]), len(benchmark.grams) - 1)
     row = np.searchsorted(offsets, spots, side="right") - 1
     found = (benchmark.grams[place] == grams[spots]) & (spots + GRAM <= offsets[row + 1])
@@ -108,16 +139,17 @@ def find_passages(data: np.ndarray, offsets: np.ndarray, benchmark: Benchmark) -
     ends = np.cumsum(counts)
     hit = np.repeat(benchmark.first[place] - ends + counts, counts) + np.arange(int(counts.sum()))
     item = benchmark.item[hit]
-    diagonal = np.repeat(spots - offsets[row], counts) - benchmark.place[hit] + (1 << 20)
+    # Place in the text minus place in the item, moved up so that none is negative.
+    diagonal = np.repeat(spots - offsets[row], counts) - benchmark.place[hit] + benchmark.longest
+    bands = (len(text) + benchmark.longest) // BAND + 2
     pair = np.repeat(row, counts) * len(benchmark.texts) + item
     pairs = {}
     for shift in (0, BAND // 2):
-        band = (diagonal + shift) // BAND
-        by_band = pair * (1 << 27) + band
+        by_band = pair * bands + (diagonal + shift) // BAND
         order = np.argsort(by_band)
         keys, begins, shared = np.unique(by_band[order], return_index=True, return_counts=True)
-        for k in np.flatnonzero(shared >= benchmark.least[(keys >> 27) % len(benchmark.texts)]):
-            which, first = int(keys[k] >> 27), int(keys[k] & ((1 << 27) - 1)) * BAND - shift - (1 << 20)
+        for k in np.flatnonzero(shared >= benchmark.least[keys // bands % len(benchmark.texts)]):
+            which, band = divmod(int(keys[k]), bands)
             if pairs.get(which) == 0:
                 continue
             r, i = divmod(which, len(benchmark.texts))
@@ -125,15 +157,16 @@ def find_passages(data: np.ndarray, offsets: np.ndarray, benchmark: Benchmark) -
             least = benchmark.least[i]
             if len(places) < least or (places[least - 1 :] - places[: len(places) - least + 1]).min() > PASSAGE_BYTES - GRAM:
                 continue
-            edits = passage_edits(benchmark.texts[i], text[offsets[r] : offsets[r + 1]], first)
+            first = band * BAND - shift - benchmark.longest
+            edits = passage_edits(benchmark.texts[i], text[offsets[r] : offsets[r + 1]], first, places)
             if edits is not None:
                 pairs[which] = min(edits, pairs.get(which, edits))
-    return [(*divmod(which, len(benchmark.texts)), edits) for which, edits in pairs.items()]
+    return equal + [(*divmod(which, len(benchmark.texts)), edits) for which, edits in pairs.items()]
 
 
 def benchmark_blocks(items: DataFrame, item_id: str = "item_id", text: str = "text") -> Iterator[Benchmark]:
     """The benchmark in blocks of about BENCHMARK_BLOCK_BYTES."""
-    own = items.select(F.col(item_id).cast("long").alias("item_id"), F.col(text).alias("text")).where(F.octet_length("text") >= LEAST_BYTES)
+    own = items.select(F.col(item_id).cast("long").alias("item_id"), F.col(text).alias("text")).where("text != ''").distinct()
     total = own.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = -(-total // BENCHMARK_BLOCK_BYTES)
     for block in range(blocks):
@@ -159,9 +192,15 @@ def with_passages(docs: DataFrame, items: DataFrame, text: str = "text", into: s
 
         return find
 
-    context = docs.sparkSession.sparkContext
-    found = [finder(context.broadcast(benchmark))(F.col(text)) for benchmark in benchmark_blocks(items)]
-    return docs.withColumn(into, F.concat(*found) if found else F.array().cast("array<struct<item_id:bigint,edits:int>>"))
+    context, shared = docs.sparkSession.sparkContext, None
+    docs = docs.withColumn(into, F.array().cast("array<struct<item_id:bigint,edits:int>>"))
+    for benchmark in benchmark_blocks(items):
+        if shared is not None:
+            docs = cut_lineage(docs)
+            shared.destroy()
+        shared = context.broadcast(benchmark)
+        docs = docs.withColumn(into, F.concat(into, finder(shared)(F.col(text))))
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
