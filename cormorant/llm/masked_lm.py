@@ -254,12 +254,15 @@ def learn_round(texts: DataFrame, network: WindowNetwork, number: int, sweeps: i
                     yield find_words(data, offsets)
 
         own.fit(blocks(), sweeps)
-        weight = (own.learnt - start.learnt)[:, :, None]
-        moves = np.concatenate([(own.tables - start.tables) * weight, weight], axis=2).reshape(-1, width)
-        for first in range(0, len(moves), _ROWS):
-            part = moves[first : first + _ROWS]
-            if part[:, -1].any():
-                yield pa.record_batch({"part": pa.array([first]), "moves": pa.array([part.tobytes()], pa.binary())})
+        # One part at a time, since whole tables of moves would take as much memory again as the network.
+        tables, old_tables = own.tables.reshape(-1, _HIDDEN), start.tables.reshape(-1, _HIDDEN)
+        learnt, old_learnt = own.learnt.reshape(-1), start.learnt.reshape(-1)
+        for first in range(0, len(tables), _ROWS):
+            part = slice(first, first + _ROWS)
+            weight = (learnt[part] - old_learnt[part])[:, None]
+            if weight.any():
+                moves = np.concatenate([(tables[part] - old_tables[part]) * weight, weight], axis=1)
+                yield pa.record_batch({"part": pa.array([first]), "moves": pa.array([moves.tobytes()], pa.binary())})
         yield pa.record_batch({"part": pa.array([-1]), "moves": pa.array([own.spelling.astype(np.float32).tobytes()], pa.binary())})
 
     def add(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
