@@ -207,4 +207,6 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document and benchmark item that share a passage, with the edits between them."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     found = with_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return found.select("doc_id", F.explode("passages").alias("passage")).select("doc_id", "passage.item_id", "passage.edits")
+    # An inner explode would first filter by the number of passages, and so search the texts found twice.
+    pairs = found.select("doc_id", F.explode_outer("passages").alias("passage")).where("passage is not null")
+    return pairs.select("doc_id", "passage.item_id", "passage.edits")

@@ -100,3 +100,13 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(str(r.doc_id) for r in kept) == ["2", "5", "7", "None", "None"]
+
+
+def test_different_texts_with_one_id_are_judged_apart(spark):
+    import corpus_pipeline
+
+    copied, clean, other = (" ".join(f"{kind}{i}" for i in range(30)) for kind in ("copied", "clean", "other"))
+    rows = [(1, copied), (4, copied), (4, clean), (4, clean), (6, other), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {tuple(row) for row in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()}
+    assert kept == {(1, copied), (4, clean), (6, other), (6, None)}
