@@ -16,7 +16,7 @@ from cormorant.llm.near_duplicates import near_duplicates
 from cormorant.llm.personal_data import mask_personal_data
 from cormorant.llm.quality import train_quality, with_quality
 from cormorant.llm.word_pieces import decode, encode, read_vocabulary
-from cormorant.session import cut_lineage, output_path
+from cormorant.session import output_path
 
 #: Documents below this score are rejected. From one half on, the classifier takes a document for a good one.
 LEAST_QUALITY = 0.5
@@ -32,17 +32,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows that repeat an id count as one document. Documents without an id stay.
+    Rows that repeat both id and text count as one document. Different texts that share an id are told apart by a hash of
+    the text, so that each is judged by itself. Documents without an id stay.
     """
-    found = cut_lineage(
-        near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
-    )
-    copies = found.where(F.col("component_id") < F.col("doc_id")).select("doc_id")
-    repeated = found.where((F.col("n") > 1) & (F.col("component_id") == F.col("doc_id"))).select("doc_id")
-    if repeated.isEmpty():
-        return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    once = docs.join(copies.unionByName(repeated), "doc_id", "left_anti")
-    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    key = "doc_id"
+    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        key = free_name(docs, "_document")
+        own = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+        docs = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), own))
+        docs = docs.where("doc_id is not null").dropDuplicates([key]).unionByName(docs.where("doc_id is null"))
+    found = near_duplicates(docs, doc_id=key)
+    copies = found.where(F.col("component_id") < F.col("doc_id")).select(F.col("doc_id").alias(key))
+    kept = docs.join(copies, key, "left_anti")
+    return kept.select([column for column in docs.columns if column == "doc_id" or column != key])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
