@@ -30,7 +30,7 @@ from cormorant.functions.text import (
 from cormorant.operators.relational import count_by, distinct_by_key, sort_by_count, top_k
 from cormorant.operators.sequence import bigram_text, inline_pairs, successor_pairs
 from cormorant.operators.sketches import frequent_items
-from cormorant.session import output_path
+from cormorant.session import cut_lineage, output_path
 from cormorant.sources.files import read_text_lines
 from cormorant.sources.tables import read_table
 
@@ -253,6 +253,29 @@ def per_book_bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(pairs, ["book_id", "bigram"])
 
 
+def pair_associations(pairs: DataFrame, least_score: float) -> DataFrame:
+    """``word, next_word, count, score`` of pairs that occur more often than chance explains.
+
+    The score is the log-likelihood ratio between the counts of both words, together and apart, and those expected if the
+    words were independent. It stays reliable for rare pairs, unlike ratios of frequencies.
+    """
+    counts = cut_lineage(count_by(pairs, ["word", "next_word"]))
+    total = F.lit(float(counts.agg(F.sum("count")).first()[0] or 0))
+    starts = counts.groupBy("word").agg(F.sum("count").cast("double").alias("starts"))
+    ends = counts.groupBy("next_word").agg(F.sum("count").cast("double").alias("ends"))
+    k, a, b = F.col("count"), F.col("starts"), F.col("ends")
+    cells = [(k, a * b), (a - k, a * (total - b)), (b - k, (total - a) * b), (total - a - b + k, (total - a) * (total - b))]
+    terms = [F.when(seen > 0, seen * F.log(seen / (expected / total))).otherwise(0.0) for seen, expected in cells]
+    scored = counts.join(starts, "word").join(ends, "next_word").where(k * total > a * b)
+    return scored.select("word", "next_word", "count", (2 * sum(terms[1:], terms[0])).alias("score")).where(F.col("score") >= least_score)
+
+
+def bigram_associations(spark: SparkSession, tables_dir: str, least_score: float = 10.83) -> DataFrame:
+    """Content-word pairs that stand together more often than chance explains. By default chance alone would give one pair
+    in a thousand such a score."""
+    return pair_associations(token_successors(lines(spark, tables_dir)).select("word", "next_word"), least_score)
+
+
 # ---------------------------------------------------------------- clean line table
 
 

@@ -80,6 +80,22 @@ SELECT word || ' ' || next_word AS bigram, count(*)::BIGINT AS count
 FROM p GROUP BY 1 ORDER BY count DESC, bigram
 """
 
+BIGRAM_ASSOCIATIONS_SQL = f"""
+WITH p AS ({_successors()}),
+counts AS (
+  SELECT word, next_word, count(*)::BIGINT AS count, sum(count(*)) OVER (PARTITION BY word)::DOUBLE AS a,
+         sum(count(*)) OVER (PARTITION BY next_word)::DOUBLE AS b, sum(count(*)) OVER ()::DOUBLE AS n
+  FROM p GROUP BY word, next_word
+),
+cells AS (
+  SELECT *, unnest([count, a - count, b - count, n - a - b + count]) AS seen,
+         unnest([a * b / n, a * (n - b) / n, (n - a) * b / n, (n - a) * (n - b) / n]) AS expected
+  FROM counts WHERE count > a * b / n
+)
+SELECT word, next_word, any_value(count) AS count, 2 * sum(CASE WHEN seen > 0 THEN seen * ln(seen / expected) ELSE 0 END) AS score
+FROM cells GROUP BY word, next_word HAVING score >= 10.83
+"""
+
 BIGRAM_COUNT_TOP10_SQL = BIGRAM_FREQUENCIES_SQL + " LIMIT 10"
 
 BIGRAM_FREQUENCIES_CUSTOM_SQL = f"""

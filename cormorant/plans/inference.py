@@ -20,6 +20,7 @@ from cormorant.operators.network import (
     seeded_logits_column,
     valid_features,
 )
+from cormorant.operators.network_training import train_classifier
 from cormorant.operators.relational import distinct_by_key
 from cormorant.session import output_path
 from cormorant.sources.tables import read_table
@@ -27,6 +28,8 @@ from cormorant.sources.tables import read_table
 N_INPUTS = 128
 DEFAULT_MODEL = 101
 DEFAULT_SEED = 7
+#: Inputs, hidden units and classes of the network that is trained here.
+TRAINED_SIZES = (N_INPUTS, 64, 64, 10)
 # The timed deep network: 128 inputs, 50 hidden layers of 1,024 units, 10 classes.
 DEEP_SIZES = (128, *([1024] * 50), 10)
 
@@ -73,6 +76,23 @@ def mlp_classify_stored_network(spark: SparkSession, tables_dir: str, layers_pat
     return classify(rows, layers).select("row_id", "prediction")
 
 
+def largest_of_first_ten(rows: DataFrame) -> DataFrame:
+    """Usable vectors with the place of the largest absolute value among their first ten elements as their label."""
+    sizes = F.transform(F.slice("features", 1, 10), F.abs)
+    return rows.where(valid_features(F.col("features"), N_INPUTS)).select("features", argmax(sizes).alias("label"))
+
+
+def train_mlp_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of a classifier with two hidden layers, trained on the stored vectors, as a layer table that scoring can read."""
+    weights = train_classifier(largest_of_first_ten(feature_rows(spark, tables_dir)), TRAINED_SIZES)
+    units = [
+        (number, unit, values[:-1].tolist(), float(values[-1]), "relu" if number < len(weights) else "none")
+        for number, layer in enumerate(weights, 1)
+        for unit, values in enumerate(layer)
+    ]
+    return spark.createDataFrame(units, "layer int, unit int, weights array<double>, bias double, activation string")
+
+
 def mlp_class_counts(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Rows per predicted class, every output class listed, plus invalid rows under null."""
     layers = network_from_table(layer_table(spark, tables_dir), model_id, N_INPUTS)
