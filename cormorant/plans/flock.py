@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cormorant.functions import vectors as V
 from cormorant.operators import spatial
+from cormorant.operators.animation import animations, frame_blocks
 from cormorant.session import cut_lineage, output_path
+from cormorant.sources.files import write_files
 from cormorant.sources.tables import read_table
 
 SNAPSHOT = ["run_id", "frame"]
@@ -27,6 +29,14 @@ LEADER_DEAD_ZONE = 10.0
 MIN_SPEED = 10.0
 MAX_SPEED = 30.0
 TIME_STEP = 0.25
+#: Pictures are squares of so many pixels. They reach VIEW_REACH to each side of the point at VIEW_HEIGHT.
+PICTURE_SIDE = 300
+VIEW_REACH = 720.0
+VIEW_HEIGHT = 450.0
+#: Background, birds and leader, as R, G and B.
+PICTURE_COLORS = bytes([255, 255, 255, 30, 60, 160, 220, 30, 30])
+#: How long each frame is shown, in hundredths of a second.
+FRAME_HUNDREDTHS = 10
 
 
 def frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,3 +215,40 @@ def flock_update_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, "flock_update_step")
     update_step(birds).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def bird_pixels(birds: DataFrame) -> DataFrame:
+    """Where the birds of each snapshot fall on a square picture: run_id, frame, pixel_y, pixel_x, birds, has_leader.
+
+    The view is parallel, from the side and above, with the flock's starting point in the middle.
+    """
+    x, y, z = V.cols("x", "y", "z")
+    across = -(x + y) / F.sqrt(F.lit(2.0))
+    up = (x - y) / F.sqrt(F.lit(8.0)) + (z - VIEW_HEIGHT) * F.sqrt(F.lit(3.0)) / 2
+    size = 2 * VIEW_REACH / PICTURE_SIDE
+    placed = birds.select(
+        *BIRD, F.floor((VIEW_REACH - up) / size).alias("pixel_y"), F.floor((across + VIEW_REACH) / size).alias("pixel_x")
+    )
+    shown = placed.where(F.col("pixel_y").between(0, PICTURE_SIDE - 1) & F.col("pixel_x").between(0, PICTURE_SIDE - 1))
+    return shown.groupBy(*SNAPSHOT, F.col("pixel_y").cast("int").alias("pixel_y"), F.col("pixel_x").cast("int").alias("pixel_x")).agg(
+        F.count("*").alias("birds"), F.max(F.col("bird_id") == LEADER_ID).alias("has_leader")
+    )
+
+
+def write_flock_animations(snapshots: DataFrame, pixels: DataFrame, folder: str) -> None:
+    """Write ``run_<run_id>.gif`` for each run, with every snapshot in order, also those without a visible bird."""
+    spot = F.struct((F.col("pixel_y") * PICTURE_SIDE + F.col("pixel_x")).alias("place"), F.when(F.col("has_leader"), 2).otherwise(1).alias("color"))
+    drawn = pixels.groupBy(*SNAPSHOT).agg(F.collect_list(spot).alias("spots"))
+    blocks = snapshots.select(*SNAPSHOT).distinct().join(drawn, SNAPSHOT, "left")
+    blocks = blocks.select(*SNAPSHOT, frame_blocks(F.col("spots"), PICTURE_SIDE, FRAME_HUNDREDTHS).alias("block"))
+    files = animations(blocks, "run_id", "frame", PICTURE_SIDE, PICTURE_COLORS)
+    write_files(files.select(F.concat(F.lit("run_"), "run_id", F.lit(".gif")).alias("file"), "content"), folder)
+
+
+def flock_animation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw every snapshot, save one animated GIF per run below the shared output folder, and return the drawn pixels."""
+    path = output_path(spark, "flock_animation")
+    bird_pixels(valid_birds(spark, tables_dir)).write.parquet(f"{path}/pixels")
+    pixels = spark.read.parquet(f"{path}/pixels")
+    write_flock_animations(frames(spark, tables_dir), pixels, f"{path}/animations")
+    return pixels
