@@ -99,7 +99,9 @@ def _texts(payload: bytes) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndar
 
 
 def _sent(kind: int, block: int, values: np.ndarray, buckets: int) -> Iterator[tuple]:
-    """Distinct values with their counts, cut by bucket."""
+    """Distinct values with their counts, cut by bucket. Nothing is sent without values."""
+    if not len(values):
+        return
     distinct, counts = np.unique(values, return_counts=True)
     owner = ((distinct >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     names, begins = np.unique(owner, return_index=True)

@@ -105,6 +105,12 @@ def test_repeated_passages_match_brute_force(spark):
     assert {r.id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
+@pytest.mark.parametrize(("text", "kept"), [("only copies " * 50, b""), ("short", b"short")])
+def test_texts_without_passages_left_to_count(spark, text, kept):
+    found = remove_repeated_passages(frame(spark, [text] * 4).where("doc_id is not null")).collect()
+    assert [(r.n_removed, bytes(r.kept)) for r in found] == [(len(text) - len(kept), kept)] * 4
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(2)
     texts = sentences(3, 15)
