@@ -1,7 +1,7 @@
 """Aligns the tokens of two tokenizers: a byte-level one (A) and one of pieces with byte fallback (B).
 
-Both read the same bytes, a space and the text. Each side gets a dictionary from the byte offset where a token ends to
-the token's place. The offsets that both dictionaries hold, sorted, cut the two lists of ids into groups. Within a
+Both read the same bytes, a space and the text. Each side gets a table from the byte offset where a token ends to the
+token's place. The offsets that both tables hold, in order, cut the two lists of ids into groups. Within a
 group, tokens whose byte ranges overlap are linked. ``link_statistics`` counts each linked pair of ids over all texts.
 
 Null and empty texts, and texts whose bytes the pieces do not give back, have no tokens. Strings of special tokens are
@@ -91,10 +91,11 @@ class Aligner:
         if not b or b"".join(map(self.b_bytes.__getitem__, b)) != f" {text}".encode():
             return Alignment(*(np.zeros(0, np.int64) for _ in range(4)))
         a, b = np.array(self.a.encode_ordinary(f" {text}")), np.array(b)
-        a_places = dict(zip(np.cumsum(self.a_sizes[a]).tolist(), range(1, len(a) + 1)))
-        b_places = dict(zip(np.cumsum(self.b_sizes[b]).tolist(), range(1, len(b) + 1)))
-        common = sorted(a_places.keys() & b_places.keys())
-        return Alignment(a, b, *(np.fromiter(map(places.__getitem__, common), np.int64) for places in (a_places, b_places)))
+        a_stops, b_stops = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_places, b_places = np.zeros((2, a_stops[-1] + 1), np.int64)
+        a_places[a_stops], b_places[b_stops] = np.arange(1, len(a) + 1), np.arange(1, len(b) + 1)
+        common = np.flatnonzero(a_places * b_places)
+        return Alignment(a, b, a_places[common], b_places[common])
 
     def links(self, found: Alignment) -> tuple[np.ndarray, np.ndarray]:
         """Places of linked tokens. As groups end where both sides do, no link leaves its group."""
@@ -136,8 +137,8 @@ def align(texts: DataFrame, vocabularies: Vocabularies, key: str = "doc_id", tex
 def _link_blocks(texts: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     """Align texts (key, text) and pack them into blocks.
 
-    A block has a list for each column of its texts, its distinct pairs of ids (B's id in the upper half) with their
-    counts, and the place of every link's pair among them.
+    A block has its distinct pairs of ids (B's id in the upper half) with their counts, and a compressed ``payload``: a row
+    for each text with its key, its numbers, the digest of its groups and the place of every link's pair among the pairs.
     """
     shared = texts.sparkSession.sparkContext.broadcast(vocabularies)
 
@@ -145,11 +146,17 @@ def _link_blocks(texts: DataFrame, vocabularies: Vocabularies) -> DataFrame:
         aligner, texts_done, pairs = Aligner(shared.value), [], []
 
         def block(keys: pa.Array) -> pa.RecordBatch:
-            distinct, places, counts = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
-            columns = [keys, *map(pa.array, zip(*texts_done)), pa.array(places.astype(np.int32)), pa.array(distinct), pa.array(counts)]
+            coded = pa.array(np.concatenate(pairs)).dictionary_encode()
+            counts = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
+            ends = pa.array(np.cumsum([0, *map(len, pairs)]))
+            columns = [keys, *map(pa.array, zip(*texts_done)), pa.LargeListArray.from_arrays(ends, coded.indices)]
             texts_done.clear(), pairs.clear()
-            names = ["keys", "n_a", "n_b", "n_groups", "n_links", "written", "places", "pairs", "counts"]
-            return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], names)
+            rows = pa.RecordBatch.from_arrays(columns, ["key", "n_a", "n_b", "n_groups", "n_links", "written", "places"])
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(rows)
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in (coded.dictionary, pa.array(counts))]
+            return pa.RecordBatch.from_arrays([*lists, pa.array([sink.getvalue().to_pybytes()])], ["pairs", "counts", "payload"])
 
         for batch in batches:
             first, links = 0, 0
@@ -164,9 +171,7 @@ def _link_blocks(texts: DataFrame, vocabularies: Vocabularies) -> DataFrame:
                     yield block(batch["key"].slice(first, row + 1 - first))
                     first, links = row + 1, 0
 
-    numbers = ", ".join(f"{name} array<long>" for name in ("n_a", "n_b", "n_groups", "n_links"))
-    key_type = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(run, f"keys array<{key_type}>, {numbers}, written array<string>, places array<int>, pairs array<long>, counts array<long>")
+    return texts.mapInArrow(run, "pairs array<long>, counts array<long>, payload binary")
 
 
 def link_statistics(texts: DataFrame, vocabularies: Vocabularies, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -179,33 +184,35 @@ def link_statistics(texts: DataFrame, vocabularies: Vocabularies, key: str = "do
     spark = texts.sparkSession
     path = output_path(spark, "token-links")
     blocks = _link_blocks(texts.select(F.col(key).alias("key"), F.col(text).alias("text")), vocabularies)
-    # Both tokenizers are slow, so that they run once and the links are read twice.
-    blocks.withColumn("block", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    # Both tokenizers are slow, so that they run once and the links are read twice. Blocks are large, so that few share a
+    # page or a row group, which are read as a whole.
+    small = {"parquet.block.size": 1 << 24, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
+    blocks.withColumn("block", F.monotonically_increasing_id()).write.options(compression="zstd", **small).parquet(path)
     blocks = spark.read.parquet(path)
     pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "own"))
     pairs = pairs.select("block", "place", "own.pairs", "own.counts")
     totals = pairs.groupBy("pairs").agg(F.sum("counts").alias("total"))
     highest = totals.groupBy(F.shiftright("pairs", 32).alias("b")).agg(F.max("total").alias("highest"))
     ranked = totals.join(highest, F.shiftright("pairs", 32) == F.col("b")).select("pairs", "total", (F.col("total") == F.col("highest")).alias("best"))
-    by_block = pairs.join(ranked, "pairs").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "total", "best"))).alias("found"))
-    rows = blocks.drop("pairs", "counts").join(by_block, "block", "left").select("*", "found.total", "found.best").drop("found", "block")
-    key_type = texts.schema[key].dataType.simpleString()
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                own = {name: batch[name].slice(row, 1).flatten() for name in batch.schema.names}
-                ends = np.cumsum(own["n_links"].to_numpy())
-                sums = []
-                for name in ("best", "total"):
-                    of_links = pc.cast(own[name], pa.int64()).to_numpy()[own["places"].to_numpy()]
-                    upto = np.concatenate([[0], np.cumsum(of_links, dtype=np.int64)])[ends]
-                    sums.append(pa.array(np.diff(upto, prepend=0)))
-                columns = [own["keys"], *(own[n] for n in ("n_a", "n_b", "n_groups", "n_links")), *sums, own["written"]]
-                yield pa.RecordBatch.from_arrays(columns, [key, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+    by_block = pairs.join(ranked, "pairs").select(F.col("block").alias("of_block"), "place", "total", "best")
+
+    def add_up(block: pa.Table, found: pa.Table) -> pa.Table:
+        """The block's texts with what is found for its pairs. Only one block is held at a time."""
+        rows = pa.ipc.open_stream(block["payload"][0].as_py()).read_all().combine_chunks()
+        order, links = found["place"].to_numpy(), rows["places"].combine_chunks().flatten().to_numpy()
+        ends = np.cumsum(rows["n_links"].to_numpy())
+        for name, column in (("n_best", "best"), ("count_sum", "total")):
+            of_pairs = np.zeros(len(order), np.int64)
+            of_pairs[order] = pc.cast(found[column], pa.int64()).to_numpy()
+            upto = np.concatenate([[0], np.cumsum(of_pairs[links])])[ends]
+            rows = rows.append_column(name, pa.array(np.diff(upto, prepend=0)))
+        names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+        return rows.select(["key", *names, "written"]).rename_columns([key, *names, "groups_sha256"])
 
+    key_type = texts.schema[key].dataType.simpleString()
     numbers = ", ".join(f"{name} long" for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
-    return rows.mapInArrow(add_up, f"`{key}` {key_type}, {numbers}, groups_sha256 string")
+    grouped = blocks.select("block", "payload").groupBy("block").cogroup(by_block.groupBy("of_block"))
+    return grouped.applyInArrow(add_up, f"`{key}` {key_type}, {numbers}, groups_sha256 string")
 
 
 def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
