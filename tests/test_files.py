@@ -66,6 +66,11 @@ def test_corpus_report_equals_plain_counts(spark, tmp_path, range_bytes):
     assert {tuple(r) for r in text_corpus_report(spark, _write(tmp_path, TEXTS)).collect()} == expected
 
 
+def test_corpus_report_splits_each_line_once(spark, tmp_path):
+    plan = text_corpus_report(spark, _write(tmp_path, TEXTS))._jdf.queryExecution().optimizedPlan().toString()
+    assert "content#" in plan and "regexp" not in plan
+
+
 #: Made-up fields with everything that can trip over quotes and byte ranges.
 FIELDS = [
     "plain", None, "", "two\nlines", "\n\n", 'say "hi"', '"', '""\n"', "a, b", " edge ", "cr\r\nlf", "long\n" * 40, "x" * 200, "café 😀", "\r", "plain",
