Search eight cubes instead of 27 for neighbouring points (flock_update_step)

Symptom: flock_update_step shuffled 468 MB for 160,000 bird positions (about 10 MB of input).
Evidence: Most of it was points copied to 27 cube keys for each join, and sums of one bird spread over the tasks of those cubes. Every search round also saved two tables and sent all points again for a few stragglers.
Fix: Cubes are twice as wide as the search distance, so a point touches eight. The distance is tested in the join, before grouping. All pairs of one point come out of one task. A round saves one table, and at most 5,000 last stragglers are broadcast.
Effect: at 1 GB of input CPU 932 -> 491 s, shuffle 6.70 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 440 -> 226 MB; at 6 GB of input CPU 3168 -> 1480 s, shuffle 42.43 -> 14.33 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 487 -> 319 MB; with hot keys, at 1 GB of input CPU 830 -> 561 s, shuffle 6.70 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 440 -> 226 MB.

@@ -3,21 +3,21 @@
 Points are rows ``group..., id, x, y, z`` with one row per (group, id). Neither the
 range join nor the nearest-neighbour search compares all pairs of a group:
 
-* **Range join.** Space is cut into cubes of side ``radius``; a point's partners can
-  only lie in its own cube or one of the 26 around it. One side is exploded to those 27
-  cube keys and equi-joined with the other side on (group, cube), then the exact
+* **Range join.** Space is cut into cubes of twice the search distance, so a point's
+  partners lie in at most eight of them, two along each axis. One side is copied to those
+  eight cube keys and equi-joined with the other side on (group, cube), then the exact
   distance filter runs. The join shuffles on the cube key, so a dense group is spread
   over many keys, and adaptive execution splits a cube that is still too large.
-* **Nearest neighbour.** The same cube join with a per-group side length that starts
-  near the mean spacing of the group. A candidate is accepted only when it lies within
-  the side length, which guarantees no closer point sits outside the 27 cubes. Points
-  left without an accepted candidate retry with twice the side length, joined only
-  against the groups they belong to. Each round is checkpointed, so lineage stays short.
+* **Nearest neighbour.** The same cube join with a search distance per group that starts
+  near the mean spacing of the group. All points within that distance are seen, so the
+  closest of them is the nearest. Points that see none retry with twice the distance.
+  Each round is checkpointed, so lineage stays short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,21 +25,17 @@ from pyspark.sql import functions as F
 from cormorant.session import cut_lineage
 
 AXES = ("x", "y", "z")
-# The 27 cube offsets of a cube and its neighbours.
-NEIGHBOUR_OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
+#: A cube's side in search distances. The bit above 2 covers rounding, so that no point at exactly the search distance is missed.
+CUBE_SIDE = 2.000001
+#: Up to so many points are broadcast to search for their neighbours. Their copies take about 7 MB, whatever the size of the input.
+FEW_POINTS = 5_000
 
 
-def _cube(axis: str, side: Column) -> Column:
-    return F.floor(F.col(axis) / side).cast("long")
-
-
-def _neighbour_cubes(side: Column) -> Column:
-    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k")) for i, j, k in NEIGHBOUR_OFFSETS])
-    cx, cy, cz = (_cube(a, side) for a in AXES)
-    return F.transform(
-        offsets,
-        lambda o: F.struct((cx + o["i"]).alias("_cx"), (cy + o["j"]).alias("_cy"), (cz + o["k"]).alias("_cz")),
-    )
+def _cubes_in_reach(reach: Column) -> Column:
+    """The eight cubes that a point's search distance touches: two along each axis."""
+    lower = [F.floor(F.col(a) / (reach * CUBE_SIDE) - 0.5).cast("long") for a in AXES]
+    corners = [F.struct(*[(c + step).alias(f"_c{a}") for c, step, a in zip(lower, steps, AXES)]) for steps in product((0, 1), repeat=3)]
+    return F.array(*corners)
 
 
 def candidate_pairs(
@@ -47,37 +43,46 @@ def candidate_pairs(
     right: DataFrame,
     group_cols: Sequence[str],
     id_col: str,
-    side: Column,
+    reach: Column,
 ) -> DataFrame:
-    """Pairs (left point, right point) of the same group whose cubes of side ``side``
-    touch. ``side`` may be a literal or a column present on both inputs. Output columns:
+    """Pairs (left point, right point) of the same group that are at most ``reach`` apart.
+    ``reach`` may be a literal or a column present on both inputs. Output columns:
     group..., id, x, y, z, other_id, ox, oy, oz, distance (self-pairs included)."""
     g = list(group_cols)
-    lhs = left.select(*g, id_col, *AXES, F.explode(_neighbour_cubes(side)).alias("_c")).select(
+    lhs = left.select(*g, id_col, *AXES, F.explode(_cubes_in_reach(reach)).alias("_c")).select(
         *g, id_col, *AXES, "_c._cx", "_c._cy", "_c._cz"
     )
     rhs = right.select(
         *g,
         F.col(id_col).alias("other_id"),
         *[F.col(a).alias(f"o{a}") for a in AXES],
-        *[_cube(a, side).alias(f"_c{a}") for a in AXES],
+        *[F.floor(F.col(a) / (reach * CUBE_SIDE)).cast("long").alias(f"_c{a}") for a in AXES],
+        reach.alias("_reach"),
     )
     joined = lhs.join(rhs, [*g, "_cx", "_cy", "_cz"]).drop("_cx", "_cy", "_cz")
     dx, dy, dz = (F.col(a) - F.col(f"o{a}") for a in AXES)
-    return joined.withColumn("distance", F.sqrt(dx * dx + dy * dy + dz * dz))
+    return joined.withColumn("distance", F.sqrt(dx * dx + dy * dy + dz * dz)).filter(F.col("distance") <= F.col("_reach")).drop("_reach")
 
 
 def radius_pairs(points: DataFrame, group_cols: Sequence[str], id_col: str, radius: float) -> DataFrame:
     """Ordered pairs of distinct points of a group with 0 < distance < radius (both
     bounds strict). Columns: group..., id, x, y, z, other_id, ox, oy, oz, distance."""
-    pairs = candidate_pairs(points, points, group_cols, id_col, F.lit(float(radius)))
-    return pairs.filter(
+    pairs = candidate_pairs(points, points, group_cols, id_col, F.lit(float(radius))).filter(
         (F.col(id_col) != F.col("other_id")) & (F.col("distance") > 0.0) & (F.col("distance") < F.lit(float(radius)))
     )
+    # The second point of a candidate pair is never copied, so all pairs of one point come out of one task and sum up there.
+    return pairs.select(
+        *group_cols,
+        F.col("other_id").alias(id_col),
+        *[F.col(f"o{a}").alias(a) for a in AXES],
+        F.col(id_col).alias("other_id"),
+        *[F.col(a).alias(f"o{a}") for a in AXES],
+        "distance",
+    )
 
 
 def start_side(points: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Per group: point count and a starting cube side of twice the mean spacing
+    """Per group: point count and a first search distance of twice the mean spacing
     estimated from the per-axis spread, never below 1e-6."""
     n = F.count(F.lit(1))
     spread = F.stddev_pop("x") * F.stddev_pop("y") * F.stddev_pop("z")
@@ -100,18 +105,18 @@ def nearest_other(
     key = [*g, id_col]
     base = cut_lineage(points.select(*key, *AXES).join(start_side(points, g), g))
     lone = base.filter(F.col("_n") == 1)
-    pending = base.filter(F.col("_n") > 1).drop("_n")
+    points = base.filter(F.col("_n") > 1).drop("_n")
+    pending = asking = points
     found: list[DataFrame] = []
-    for _ in range(max_rounds):
-        groups = pending.select(*g, "_side").distinct()
-        right = base.filter(F.col("_n") > 1).drop("_n", "_side").join(groups, g)
-        cands = candidate_pairs(pending, right, g, id_col, F.col("_side")).filter(F.col(id_col) != F.col("other_id"))
+    for n_doubled in range(max_rounds):
+        reach = F.col("_side") * 2.0**n_doubled
+        cands = candidate_pairs(asking, points, g, id_col, reach).filter(F.col(id_col) != F.col("other_id"))
         best = cands.groupBy(*key).agg(
             F.min(F.struct("distance", "other_id", "ox", "oy", "oz")).alias("_b")
         )
-        pend_side = pending.select(*key, *AXES, "_side")
-        accepted = cut_lineage(
-            best.join(pend_side, key).filter(F.col("_b.distance") <= F.col("_side")).select(
+        reached = cut_lineage(pending.join(best, key, "left"))
+        found.append(
+            reached.filter(F.col("_b").isNotNull()).select(
                 *key,
                 *AXES,
                 F.col("_b.other_id").alias("nearest_id"),
@@ -121,12 +126,12 @@ def nearest_other(
                 F.col("_b.distance").alias("distance"),
             )
         )
-        found.append(accepted)
-        pending = cut_lineage(
-            pending.join(accepted.select(*key), key, "left_anti").withColumn("_side", F.col("_side") * 2.0)
-        )
-        if pending.isEmpty():
+        pending = reached.filter(F.col("_b").isNull()).drop("_b")
+        n_pending = pending.count()
+        if n_pending == 0:
             break
+        # The last stragglers go to all points, which then need no shuffle.
+        asking = F.broadcast(pending) if n_pending <= FEW_POINTS else pending
     else:
         raise RuntimeError("nearest-neighbour search did not converge")
     out = lone.select(
