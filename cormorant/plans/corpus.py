Split lines once for word pairs (per_book_bigram_counts)

Symptom: per_book_bigram_counts wrote 265 MB of shuffle data and read 330 MB for 0.04 GB of lines.
Evidence: Pairs within lines and pairs across line ends each collapsed repeated lines in a shuffle of the whole text. Each also split the text again, some of them twice.
Fix: The tokens of the collapsed lines are checkpointed, and all pairs are built from them. Bigram jobs therefore need a checkpoint folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1368 -> 696 s, shuffle 2.70 -> 2.10 GB, spill 0.03 -> 0.00 GB, read 0.73 -> 0.37 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 805 -> 436 MB; at 6 GB of input CPU 7090 -> 2812 s, shuffle 16.97 -> 13.23 GB, spill 0.16 -> 0.00 GB, read 4.41 -> 2.25 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 1383 -> 689 s, shuffle 2.70 -> 2.10 GB, spill 0.03 -> 0.00 GB, read 0.73 -> 0.37 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 805 -> 436 MB.

@@ -198,8 +198,10 @@ def book_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_successors(lines_df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """``book_id, line_id, pos, word, next_word`` for every content token with a
-    successor in its book, lines ordered by (line_no, line_id)."""
-    toks = tokenized(lines_df, "content", extra)
+    successor in its book, lines ordered by (line_no, line_id).
+
+    Pairs within lines and across their ends each read the tokens, so lines are collapsed and split once and kept."""
+    toks = cut_lineage(tokenized(lines_df, "content", extra))
     return successor_pairs(toks, "book_id", "line_id", ["line_no", "line_id"])
 
 
