@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+from cormorant.operators.sequence import inline_pairs
 from cormorant.plans import corpus
 from cormorant.sources.tables import BOOK_LINES
 
@@ -25,3 +26,11 @@ def test_bigrams_split_each_line_once(spark, tmp_path):
     want = Counter((b, f"{x} {y}") for b, text in words.items() for x, y in zip(text.split(), text.split()[1:]))
     assert {(r.book_id, r.bigram): r["count"] for r in found.collect()} == want
     assert "regexp" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_pairs_within_lines_are_built_without_interpreted_functions(spark):
+    rows = [(1, ["a", "b", "b"]), (2, ["c"]), (3, []), (4, None), (5, ["d", None, "e"])]
+    pairs = inline_pairs(spark.createDataFrame(rows, "line long, tokens array<string>"), ["line"])
+    assert pairs.columns == ["line", "pos", "word", "next_word"]
+    assert sorted(map(tuple, pairs.collect()), key=lambda r: r[:2]) == [(1, 0, "a", "b"), (1, 1, "b", "b"), (5, 0, "d", None), (5, 1, None, "e")]
+    assert "lambda" not in pairs._jdf.queryExecution().optimizedPlan().toString()
